@@ -62,3 +62,238 @@ def feature_dataset_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = r.features
     r.ws.overwrite("unresolved_opponents", cleaning.unresolved_opponents(r.games))
     return out
+
+
+# ----- ingest and cleaning -------------------------------------------------------------------
+
+def api_gamelog_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.sources.api import api_gamelog_ingest
+    r = Run(spark, base_dir, "api_gamelog_ingest")
+    return api_gamelog_ingest(r.raw.api_gamelogs, r.aliases)
+
+
+def api_snapshot_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Player snapshot with a fixed schema; replaces the stored players table."""
+    r = Run(spark, base_dir, "api_snapshot_ingest")
+    return r.ws.overwrite("players", r.players)
+
+
+def api_schedule_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.sources.api import api_schedule_ingest
+    r = Run(spark, base_dir, "api_schedule_ingest")
+    return api_schedule_ingest(r.raw.schedule_feed, r.aliases)
+
+
+def injury_json_flatten_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.sources.injury_feed import injury_json_flatten
+    return injury_json_flatten(Run(spark, base_dir, "injury_json_flatten").raw.injury_payloads).drop("fetched_at")
+
+
+def normalize_team_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.teams import normalize_team_mapping
+    r = Run(spark, base_dir, "normalize_team")
+    return normalize_team_mapping(r.raw.api_gamelogs, r.aliases)
+
+
+def normalize_feed_team_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.roster import normalize_feed_team
+    from courtline.sources.injury_feed import injury_json_flatten
+    r = Run(spark, base_dir, "normalize_feed_team")
+    out = normalize_feed_team(injury_json_flatten(r.raw.injury_payloads), r.aliases)
+    return out.select("payload_id", "league_id", "player_name", "team_abbr", "team")
+
+
+def clean_api_games_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = Run(spark, base_dir, "clean_api_games")
+    return cleaning.clean_api_games(r.raw.api_gamelogs, r.aliases).drop("GAME_ID", "raw_team")
+
+
+def clean_archive_games_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = Run(spark, base_dir, "clean_archive_games")
+    return cleaning.clean_archive_games(r.raw.archive_gamelogs, r.aliases)
+
+
+def dedupe_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.dedupe_archive(Run(spark, base_dir, "dedupe_archive").raw.archive_gamelogs)
+
+
+def archive_anti_join_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = Run(spark, base_dir, "archive_anti_join")
+    arch = cleaning.clean_archive_games(r.raw.archive_gamelogs, r.aliases)
+    api = cleaning.clean_api_games(r.raw.api_gamelogs, r.aliases)
+    return cleaning.archive_anti_join(arch, api)
+
+
+def merge_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = Run(spark, base_dir, "merge_sources")
+    api = cleaning.clean_api_games(r.raw.api_gamelogs, r.aliases)
+    arch = cleaning.clean_archive_games(r.raw.archive_gamelogs, r.aliases)
+    return cleaning.merge_sources(api, arch)
+
+
+def backfill_opponent_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Run(spark, base_dir, "backfill_opponent_points").games
+
+
+def known_opponents_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.known_opponents(Run(spark, base_dir, "known_opponents").games)
+
+
+def unresolved_opponents_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.unresolved_opponents(Run(spark, base_dir, "unresolved_opponents").games)
+
+
+def missing_partitions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.incremental import missing_partitions
+    return missing_partitions(Run(spark, base_dir, "missing_partitions").raw.archive_gamelogs)
+
+
+def high_water_mark_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.incremental import high_water_mark
+    return high_water_mark(Run(spark, base_dir, "high_water_mark").raw.api_gamelogs)
+
+
+def html_gamelog_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.sources.html import html_gamelog_extract
+    return html_gamelog_extract(Run(spark, base_dir, "html_gamelog_extract").raw.gamelog_pages).drop("row_pos")
+
+
+def team_directory_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.teams import team_directory
+    return team_directory(Run(spark, base_dir, "team_directory").aliases)
+
+
+# ----- players, injuries and availability ----------------------------------------------------
+
+def player_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Run(spark, base_dir, "player_value").values.select("player_id", "league_id", "player_name", "team", "value")
+
+
+def status_availability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.roster import status_availability
+    from courtline.sources.injury_feed import injury_json_flatten
+    r = Run(spark, base_dir, "status_availability")
+    out = status_availability(injury_json_flatten(r.raw.injury_payloads))
+    return out.select("payload_id", "league_id", "player_name", "status", "availability_factor", "is_available")
+
+
+def games_played_availability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.roster import games_played_availability
+    return games_played_availability(Run(spark, base_dir, "games_played_availability").values)
+
+
+def roster_strength_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Run(spark, base_dir, "roster_strength").roster_ratios
+
+
+def availability_leaders_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.roster import availability_leaders
+    return availability_leaders(Run(spark, base_dir, "availability_leaders").roster_ratios)
+
+
+def attach_player_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.roster import attach_player_values, normalize_feed_team, status_availability
+    from courtline.sources.injury_feed import injury_json_flatten
+    r = Run(spark, base_dir, "attach_player_values")
+    entries = status_availability(normalize_feed_team(injury_json_flatten(r.raw.injury_payloads), r.aliases))
+    out = attach_player_values(entries, r.values)
+    return out.select("payload_id", "league_id", "player_name", "team", "player_value")
+
+
+def injuries_with_fallback_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current injury report per league; replaces the stored injuries table."""
+    return Run(spark, base_dir, "injuries_with_fallback").injuries
+
+
+def team_availability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Run(spark, base_dir, "team_availability").availability
+
+
+def injury_only_availability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Availability from the injury list alone, as read back from its text (CSV) copy."""
+    from courtline.operators.roster import coerce_injury_types, injury_only_availability
+    r = Run(spark, base_dir, "injury_only_availability")
+    text = r.ws.path("injuries_text")
+    r.injuries.write.mode("overwrite").option("header", True).csv(text)
+    back = spark.read.option("header", True).option("inferSchema", False).csv(text)
+    back = back.withColumn("league_id", F.col("league_id").cast("long"))
+    return injury_only_availability(coerce_injury_types(back))
+
+
+def repair_player_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.roster import repair_player_values
+    r = Run(spark, base_dir, "repair_player_values")
+    return repair_player_values(r.injuries, r.values).select("league_id", "player_name", "team", "player_value")
+
+
+def injury_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.roster import injury_report
+    r = Run(spark, base_dir, "injury_report")
+    return injury_report(r.injuries, r.values)
+
+
+def roster_differential_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = Run(spark, base_dir, "roster_differential")
+    m = matchups.matchup_differentials(matchups.drop_warmup_rows(r.team_state))
+    return matchups.roster_differential(m, r.roster_ratios).select("league_id", "team", "game_date", "diff_roster")
+
+
+def finalize_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Run(spark, base_dir, "finalize_features").features
+
+
+# ----- schedule and fixtures --------------------------------------------------------------------
+
+def upcoming_fixtures_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.schedule import upcoming_fixtures
+    from courtline.sources.api import api_schedule_ingest
+    r = Run(spark, base_dir, "upcoming_fixtures")
+    return upcoming_fixtures(api_schedule_ingest(r.raw.schedule_feed, r.aliases, days_ahead=None))
+
+
+def schedule_back_to_back_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.schedule import schedule_back_to_back
+    from courtline.sources.api import api_schedule_ingest
+    r = Run(spark, base_dir, "schedule_back_to_back")
+    return schedule_back_to_back(api_schedule_ingest(r.raw.schedule_feed, r.aliases))
+
+
+def latest_team_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.schedule import latest_team_state
+    return latest_team_state(Run(spark, base_dir, "latest_team_state").team_state)
+
+
+def _fixture_rows(r: Run) -> DataFrame:
+    from courtline.operators.schedule import fixture_features, latest_team_state, schedule_back_to_back
+    from courtline.sources.api import api_schedule_ingest
+    fixtures = api_schedule_ingest(r.raw.schedule_feed, r.aliases)
+    return fixture_features(fixtures, latest_team_state(r.team_state), schedule_back_to_back(fixtures),
+                            r.availability)
+
+
+def fixture_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _fixture_rows(Run(spark, base_dir, "fixture_features"))
+
+
+def format_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Display rows for upcoming fixtures scored with the fixed Elo-difference score."""
+    from courtline.operators.schedule import elo_score, format_predictions
+    r = Run(spark, base_dir, "format_predictions")
+    return format_predictions(elo_score(_fixture_rows(r)), r.aliases, r.availability)
+
+
+# ----- exploration ----------------------------------------------------------------------------
+
+def home_advantage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.explore import home_advantage
+    return home_advantage(Run(spark, base_dir, "home_advantage").games)
+
+
+def feature_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.explore import feature_correlation
+    return feature_correlation(Run(spark, base_dir, "feature_correlation").features)
+
+
+def feature_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.explore import feature_histogram
+    return feature_histogram(Run(spark, base_dir, "feature_histogram").features)
