@@ -297,3 +297,178 @@ def feature_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from courtline.operators.explore import feature_histogram
     return feature_histogram(Run(spark, base_dir, "feature_histogram").features)
+
+
+# ----- splits, metrics and models ---------------------------------------------------------------
+
+# Forest candidates drawn by the registered comparison jobs; the library default is the full
+# fifty-draw search (config.FOREST_SEARCH_DRAWS).
+JOB_FOREST_DRAWS = 2
+SPLIT_KEYS = ["league_id", "team", "game_date"]
+
+
+def _split(r: Run) -> DataFrame:
+    from courtline.operators.splits import temporal_split
+    return temporal_split(r.features)
+
+
+def _elo_scored_test(r: Run) -> DataFrame:
+    from courtline.functions.numeric import logistic_elo_probability
+    return (_split(r).filter(F.col("split") == "test")
+            .withColumn("p", logistic_elo_probability("diff_elo")))
+
+
+def temporal_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _split(Run(spark, base_dir, "temporal_split")).select(*SPLIT_KEYS, "split")
+
+
+def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.splits import stratified_split
+    return stratified_split(Run(spark, base_dir, "stratified_split").features).select(*SPLIT_KEYS, "win", "split")
+
+
+def dataset_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.explore import dataset_profile
+    r = Run(spark, base_dir, "dataset_profile")
+    return dataset_profile(r.games, _split(r))
+
+
+def classification_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.metrics import classification_metrics
+    return classification_metrics(_elo_scored_test(Run(spark, base_dir, "classification_metrics")))
+
+
+def roc_auc_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.metrics import roc_auc
+    return roc_auc(_elo_scored_test(Run(spark, base_dir, "roc_auc")))
+
+
+def confusion_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.metrics import confusion_matrix
+    return confusion_matrix(_elo_scored_test(Run(spark, base_dir, "confusion_matrix")))
+
+
+def _train(r: Run) -> DataFrame:
+    from courtline.operators.splits import cv_folds
+    return cv_folds(_split(r).filter(F.col("split") == "train"))
+
+
+def standardize_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline import config
+    from courtline.operators.models import feature_moments, standardize_features
+    r = Run(spark, base_dir, "standardize_features")
+    s = _split(r)
+    z = standardize_features(s, feature_moments(s.filter(F.col("split") == "train")))
+    return z.select(*SPLIT_KEYS, "split", *[f"z_{f}" for f in config.FEATURES])
+
+
+def logistic_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.models import fit_logistic, logistic_coefficients
+    r = Run(spark, base_dir, "logistic_fit")
+    model = fit_logistic(_split(r).filter(F.col("split") == "train"))
+    return spark.createDataFrame(logistic_coefficients(model), "feature string, coefficient double")
+
+
+def logistic_grid_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.models import logistic_grid_search
+    r = Run(spark, base_dir, "logistic_grid_search")
+    train = _train(r).persist()
+    rows, _ = logistic_grid_search(train)
+    train.unpersist()
+    return spark.createDataFrame([(x["c"], x["cv_auc_mean"], x["cv_auc_std"], x["chosen"]) for x in rows],
+                                 "c double, cv_auc_mean double, cv_auc_std double, chosen boolean")
+
+
+def cross_validated_auc_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fold AUCs of the default logistic regression (C = 1) on the training rows."""
+    from courtline.operators.models import cross_validated_auc, fit_logistic
+    r = Run(spark, base_dir, "cross_validated_auc")
+    train = _train(r).persist()
+    rows = cross_validated_auc(train, fit_logistic)
+    train.unpersist()
+    return spark.createDataFrame([(x["fold"], x["n"], x["auc"]) for x in rows], "fold int, n bigint, auc double")
+
+
+def forest_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.models import fit_forest, score_rows
+    r = Run(spark, base_dir, "forest_fit")
+    s = _split(r).persist()
+    model = fit_forest(s.filter(F.col("split") == "train"))
+    out = score_rows(model, s.filter(F.col("split") == "test"), keep=SPLIT_KEYS).drop("prediction")
+    return r.ws.overwrite("forest_scores", out)
+
+
+def forest_random_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.models import forest_candidates, forest_random_search
+    r = Run(spark, base_dir, "forest_random_search")
+    train = _train(r).persist()
+    rows, _ = forest_random_search(train, forest_candidates(JOB_FOREST_DRAWS))
+    train.unpersist()
+    return spark.createDataFrame([(x["candidate"], x["params"], x["cv_auc_mean"], x["cv_auc_std"], x["chosen"])
+                                  for x in rows],
+                                 "candidate int, params string, cv_auc_mean double, cv_auc_std double, chosen boolean")
+
+
+def feature_importance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pyspark.sql import Window
+    from courtline.operators.models import fit_forest, fit_logistic, forest_importances, logistic_coefficients
+    r = Run(spark, base_dir, "feature_importance")
+    train = _split(r).filter(F.col("split") == "train").persist()
+    lr = [(f, c) for f, c in logistic_coefficients(fit_logistic(train)) if f != "(intercept)"]
+    rf = forest_importances(fit_forest(train))
+    rows = [("Logistic Regression", f, v, abs(v)) for f, v in lr] + [("Random Forest", f, v, abs(v)) for f, v in rf]
+    df = spark.createDataFrame(rows, "model string, feature string, importance double, abs_importance double")
+    w = Window.partitionBy("model").orderBy(F.col("abs_importance").desc(), "feature")
+    return df.withColumn("rank", F.row_number().over(w))
+
+
+def score_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature row scored by the logistic model fitted on the training split."""
+    from courtline.operators.models import fit_logistic, score_rows
+    r = Run(spark, base_dir, "score_rows")
+    model = fit_logistic(_split(r).filter(F.col("split") == "train"))
+    return score_rows(model, r.features, keep=[*SPLIT_KEYS, "win"])
+
+
+def _compare(r: Run):
+    from courtline.operators.models import forest_candidates
+    from courtline.plans.training import train_and_compare
+    table, model = train_and_compare(r.spark, r.features, r.ws.path("best_model"),
+                                     forest_candidates=forest_candidates(JOB_FOREST_DRAWS))
+    return r.ws.overwrite("model_comparison", table), model
+
+
+def train_and_compare_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    table, _ = _compare(Run(spark, base_dir, "train_and_compare"))
+    return table.drop("position")
+
+
+def model_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    table, _ = _compare(Run(spark, base_dir, "model_leaderboard"))
+    return table.select("position", "model", "roc_auc", "accuracy", "f1", "log_loss", "cv_auc_mean",
+                        "cv_auc_std", "is_best")
+
+
+def model_save_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of the saved best model before and after reloading it from storage."""
+    from courtline.operators.models import load_model, score_rows
+    r = Run(spark, base_dir, "model_save_load")
+    _, model = _compare(r)
+    loaded, name = load_model(r.ws.path("best_model"))
+    a = score_rows(model, r.features, keep=SPLIT_KEYS).select(*SPLIT_KEYS, F.col("probability").alias("probability_saved"))
+    b = score_rows(loaded, r.features, keep=SPLIT_KEYS).select(*SPLIT_KEYS, F.col("probability").alias("probability_loaded"))
+    return a.join(b, on=SPLIT_KEYS).select(*SPLIT_KEYS, F.lit(name).alias("model_name"), "probability_saved",
+                                           "probability_loaded")
+
+
+def predict_upcoming_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and save the best model, reload it, and score the upcoming fixtures."""
+    from courtline.operators.models import load_model
+    from courtline.plans.predict import predict_upcoming
+    from courtline.sources.api import api_schedule_ingest
+    r = Run(spark, base_dir, "predict_upcoming")
+    _compare(r)
+    model, _ = load_model(r.ws.path("best_model"))
+    fixtures = api_schedule_ingest(r.raw.schedule_feed, r.aliases)
+    out = predict_upcoming(model, fixtures, r.team_state, r.availability, r.aliases)
+    return r.ws.overwrite("predictions", out)
