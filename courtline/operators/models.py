@@ -184,7 +184,7 @@ def forest_candidates(n_draws: int = config.FOREST_SEARCH_DRAWS, seed: int = con
 
 
 def forest_random_search(folded: DataFrame, candidates: list[dict], folds: int = config.CV_FOLDS,
-                         threads: int = 8) -> tuple[list[dict], PipelineModel]:
+                         threads: int = 4) -> tuple[list[dict], PipelineModel]:
     """Fold AUC per candidate; the best mean (earliest candidate on a tie) is refitted on all rows."""
     def one(job):
         i, f = job

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline import config
 from courtline.operators import cleaning, matchups, ratings, windows
 from courtline.plans.context import Run
 
@@ -301,9 +302,11 @@ def feature_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----- splits, metrics and models ---------------------------------------------------------------
 
-# Forest candidates drawn by the registered comparison jobs; the library default is the full
-# fifty-draw search (config.FOREST_SEARCH_DRAWS).
-JOB_FOREST_DRAWS = 2
+# Forest candidates of the runnable comparison jobs: seeded draws from the cheapest corner of the
+# search grid (fewest trees, shallow depth), so a job run stays within minutes. The library default
+# is the full fifty-draw search over config.FOREST_GRID.
+JOB_FOREST_DRAWS = 3
+JOB_FOREST_GRID = {**config.FOREST_GRID, "n_estimators": [200], "max_depth": [4, 6, 8]}
 SPLIT_KEYS = ["league_id", "team", "game_date"]
 
 
@@ -402,7 +405,7 @@ def forest_random_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from courtline.operators.models import forest_candidates, forest_random_search
     r = Run(spark, base_dir, "forest_random_search")
     train = _train(r).persist()
-    rows, _ = forest_random_search(train, forest_candidates(JOB_FOREST_DRAWS))
+    rows, _ = forest_random_search(train, forest_candidates(JOB_FOREST_DRAWS, grid=JOB_FOREST_GRID))
     train.unpersist()
     return spark.createDataFrame([(x["candidate"], x["params"], x["cv_auc_mean"], x["cv_auc_std"], x["chosen"])
                                   for x in rows],
@@ -434,7 +437,7 @@ def _compare(r: Run):
     from courtline.operators.models import forest_candidates
     from courtline.plans.training import train_and_compare
     table, model = train_and_compare(r.spark, r.features, r.ws.path("best_model"),
-                                     forest_candidates=forest_candidates(JOB_FOREST_DRAWS))
+                                     forest_candidates=forest_candidates(JOB_FOREST_DRAWS, grid=JOB_FOREST_GRID))
     return r.ws.overwrite("model_comparison", table), model
 
 
