@@ -22,10 +22,22 @@ class Run:
     workspace and read back, which cuts lineage and avoids recomputing them per consumer.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, label: str = "run", workspace: Workspace | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, label: str = "run", workspace: Workspace | None = None,
+                 api_log: DataFrame | None = None, archive: DataFrame | None = None):
         self.spark = spark
         self.raw = RawInputs(spark, base_dir)
         self.ws = workspace or Workspace.fresh(spark, label)
+        self._api_log = api_log
+        self._archive = archive
+
+    @property
+    def api_log(self) -> DataFrame:
+        """The current-season game log: the raw table unless the run was given a stored one."""
+        return self._api_log if self._api_log is not None else self.raw.api_gamelogs
+
+    @property
+    def archive(self) -> DataFrame:
+        return self._archive if self._archive is not None else self.raw.archive_gamelogs
 
     @cached_property
     def aliases(self) -> DataFrame:
@@ -41,7 +53,7 @@ class Run:
 
     @cached_property
     def games(self) -> DataFrame:
-        return self.ws.overwrite("games", clean_games(self.raw.api_gamelogs, self.raw.archive_gamelogs, self.aliases))
+        return self.ws.overwrite("games", clean_games(self.api_log, self.archive, self.aliases))
 
     @cached_property
     def team_state(self) -> DataFrame:

@@ -475,3 +475,80 @@ def predict_upcoming_job(spark: SparkSession, base_dir: str) -> DataFrame:
     fixtures = api_schedule_ingest(r.raw.schedule_feed, r.aliases)
     out = predict_upcoming(model, fixtures, r.team_state, r.availability, r.aliases)
     return r.ws.overwrite("predictions", out)
+
+
+# ----- incremental loads, archive pages and end-to-end workflows -------------------------------
+
+def incremental_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows fetched since the cutoff applied to the log stored before it; the rewritten log."""
+    from courtline.plans.workflows import API_LOG_COLUMNS, merge_new_games, split_by_fetch
+    r = Run(spark, base_dir, "incremental_merge")
+    stored, batch = split_by_fetch(r.raw.api_gamelogs)
+    return merge_new_games(r.ws, r.ws.overwrite("api_gamelogs_before", stored), batch).select(*API_LOG_COLUMNS)
+
+
+def retrain_decision_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per league, whether the games added by the incremental merge call for retraining."""
+    from courtline.operators.incremental import retrain_decision
+    from courtline.plans.workflows import merge_new_games, split_by_fetch
+    r = Run(spark, base_dir, "retrain_decision")
+    stored, batch = split_by_fetch(r.raw.api_gamelogs)
+    before = r.ws.overwrite("api_gamelogs_before", stored)
+    return retrain_decision(before, merge_new_games(r.ws, before, batch))
+
+
+def merge_schedules_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.plans.workflows import schedule_refresh
+    return schedule_refresh(spark, base_dir)
+
+
+def archive_page_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the raw game-log pages newly appended to the archive."""
+    from courtline.plans.workflows import ARCHIVE_TEXT_COLUMNS, archive_page_load
+    r = Run(spark, base_dir, "archive_page_load")
+    added, _ = archive_page_load(r.ws, r.raw.archive_gamelogs, r.raw.gamelog_pages)
+    return added.select(*ARCHIVE_TEXT_COLUMNS)
+
+
+def table_overwrite_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive appended season by season and read back: rows per season."""
+    from courtline.plans.workflows import write_archive_by_season
+    r = Run(spark, base_dir, "table_overwrite_append")
+    back = write_archive_by_season(r.ws, r.raw.archive_gamelogs)
+    return back.groupBy("Season").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def full_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.plans.workflows import full_build
+    return full_build(spark, base_dir, forest_candidates=_job_forest_candidates())
+
+
+def smart_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log stored before the cutoff was built and a model saved; the batch since is applied."""
+    from courtline.plans.workflows import save_baseline_model, smart_update, split_by_fetch
+    first = Run(spark, base_dir, "smart_update")
+    stored, batch = split_by_fetch(first.raw.api_gamelogs)
+    stored = first.ws.overwrite("api_gamelogs", stored)
+    previous = Run(spark, base_dir, workspace=first.ws, api_log=stored)
+    save_baseline_model(previous, previous.features)
+    return smart_update(spark, base_dir, stored, batch, first.ws)
+
+
+def quick_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.plans.workflows import quick_update
+    return quick_update(spark, base_dir)
+
+
+def train_only_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.plans.workflows import train_only
+    return train_only(spark, base_dir, forest_candidates=_job_forest_candidates())
+
+
+def league_cold_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.plans.workflows import league_cold_backfill
+    return league_cold_backfill(spark, base_dir)
+
+
+def _job_forest_candidates() -> list[dict]:
+    from courtline.operators.models import forest_candidates
+    return forest_candidates(JOB_FOREST_DRAWS, grid=JOB_FOREST_GRID)

@@ -86,6 +86,10 @@ class Workspace:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name)) or self._fs.exists(f"{self.path(name)}/data/_SUCCESS")
 
+    def has_files(self, name: str) -> bool:
+        """Whether a folder written directly by a Spark job (not a versioned table) is complete."""
+        return self._fs.exists(f"{self.path(name)}/_SUCCESS")
+
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace table `name` with the rows of `df` and return the table as stored."""
         versions = [int(m.group(1)) for d in self._fs.list_dirs(self.path(name))
