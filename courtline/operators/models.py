@@ -48,7 +48,14 @@ def standardize_features(rows: DataFrame, moments: dict[str, tuple[float, float]
     return SQLTransformer(statement=zscore_sql(moments)).transform(rows)
 
 
-def logistic_pipeline(moments, c: float, n: int, max_iter: int = config.LOGISTIC_MAX_ITER) -> Pipeline:
+# Convergence tolerance of final fits (coefficients to about 1e-5 relative) and of cross-validation
+# fold fits, which only feed fold AUCs.
+FIT_TOL = 1e-10
+FOLD_TOL = 1e-7
+
+
+def logistic_pipeline(moments, c: float, n: int, max_iter: int = config.LOGISTIC_MAX_ITER,
+                      tol: float = FIT_TOL) -> Pipeline:
     """L2 logistic regression minimising C * sum(log loss) + |w|^2 / 2 with a free intercept.
 
     MLlib minimises mean(log loss) + regParam |w|^2 / 2, so regParam = 1 / (C n) for n rows.
@@ -58,7 +65,7 @@ def logistic_pipeline(moments, c: float, n: int, max_iter: int = config.LOGISTIC
         SQLTransformer(statement=zscore_sql(moments)),
         VectorAssembler(inputCols=z, outputCol="features_vec", handleInvalid="keep"),
         LogisticRegression(featuresCol="features_vec", labelCol=LABEL, regParam=1.0 / (c * n), elasticNetParam=0.0,
-                           standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-10),
+                           standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol),
     ])
 
 
@@ -95,10 +102,11 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     return train.join(sizes, on=LABEL, how="left")
 
 
-def fit_logistic(train: DataFrame, c: float = config.LOGISTIC_C, moments=None, n: int | None = None) -> PipelineModel:
+def fit_logistic(train: DataFrame, c: float = config.LOGISTIC_C, moments=None, n: int | None = None,
+                 tol: float = FIT_TOL) -> PipelineModel:
     moments = moments or feature_moments(train)
     n = n if n is not None else train.count()
-    return logistic_pipeline(moments, c, n).fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+    return logistic_pipeline(moments, c, n, tol=tol).fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
 def fit_forest(train: DataFrame, params: dict | None = None, seed: int = config.RANDOM_STATE) -> PipelineModel:
@@ -151,7 +159,7 @@ def logistic_grid_search(folded: DataFrame, grid=config.LOGISTIC_C_GRID, folds:
     def one(job):
         c, f = job
         tr, te, mom, n = parts[f]
-        return c, f, auc_of(fit_logistic(tr, c, mom, n), te)
+        return c, f, auc_of(fit_logistic(tr, c, mom, n, tol=FOLD_TOL), te)
 
     results = _parallel(one, list(itertools.product(grid, range(folds))), threads)
     rows = []
