@@ -42,5 +42,9 @@ def statement(name: str) -> str:
     return "WITH " + ctes + "\n" + body
 
 
+# Statements over the raw tables alone.
+STANDALONE = ["clean_games", "incremental_merge", "table_overwrite_append"]
+
+
 def names() -> list[str]:
-    return ["clean_games"] + list(DEPENDS)
+    return STANDALONE + list(DEPENDS)

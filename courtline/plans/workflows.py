@@ -85,7 +85,8 @@ def write_archive_by_season(ws: Workspace, archive: DataFrame, name: str = "arch
     seasons = sorted((r["Season"] for r in archive.select("Season").distinct().collect()), reverse=True)
     for s in seasons:
         ws.append(name, archive.filter(F.col("Season") == s), partition_by=["Season"])
-    return ws.spark.read.schema(archive.schema).parquet(ws.path(name) + "/data")
+    back = ws.spark.read.schema(archive.schema).parquet(ws.path(name) + "/data")
+    return back.select(*archive.columns)
 
 
 # ----- model bookkeeping -----------------------------------------------------------------------
