@@ -78,13 +78,20 @@ def dedupe_archive(archive: DataFrame) -> DataFrame:
 def latest_api_rows(api_clean: DataFrame) -> DataFrame:
     """One API row per (league_id, team, game_date): the latest fetch wins.
 
-    Ties on fetched_at are broken by the remaining columns so the result does not depend on
-    partitioning.
+    Ties on fetched_at go to the smallest raw_team, then GAME_ID, then the highest pts (nulls
+    last), then opponent, then the remaining columns, so the result does not depend on
+    partitioning. The winner is the minimum of one ordering struct per key: a grouped aggregate
+    whose partial step collapses repeated fetches inside each map task, so even a team-game
+    fetched millions of times reaches the shuffle as one row per task.
     """
-    w = Window.partitionBy("league_id", "team", "game_date").orderBy(
-        F.col("fetched_at").desc(), F.col("raw_team"), F.col("GAME_ID"), F.col("pts").desc_nulls_last(),
-        F.col("opponent"))
-    return api_clean.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    keys = ["league_id", "team", "game_date"]
+    rest = [c for c in api_clean.columns if c not in keys]
+    order = [F.col("fetched_at").isNull().alias("_o1"), (-F.unix_micros("fetched_at")).alias("_o2"),
+             F.col("raw_team").alias("_o3"), F.col("GAME_ID").alias("_o4"), F.col("pts").isNull().alias("_o5"),
+             (-F.col("pts")).alias("_o6"), F.col("opponent").alias("_o7")]
+    best = F.min(F.struct(*order, *[F.col(c) for c in rest])).alias("_w")
+    return api_clean.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest]).select(
+        *api_clean.columns)
 
 
 def first_archive_rows(archive_clean: DataFrame, keys=("league_id", "team", "game_date")) -> DataFrame:

@@ -1,8 +1,10 @@
 """Positions in a global order without a single-partition window over the facts.
 
-Rows are counted per coarse key (a date, or the top bits of a hash), the small table of counts
-gets running offsets, and each row's rank within its coarse key is added. Only the table of
-coarse counts is ordered globally; it is bounded by the calendar (or by 4,096 hash buckets).
+Rows are counted per coarse key (a league-day, or the top bits of a hash), the small table of
+counts gets running offsets, and each row's rank within its coarse key is added. Only the table
+of coarse counts is ordered globally; it is bounded by the calendar times the leagues (or by
+4,096 hash buckets). The rank within a coarse key is the only per-row window, and a league-day
+holds at most one row per team of the league.
 """
 
 from __future__ import annotations
@@ -15,6 +17,11 @@ from courtline import config
 SPLIT_ORDER = ["game_date", "league_id", "team"]
 
 
+def league_day() -> Column:
+    """Coarse key of the split order: (game_date, league_id) orders exactly like its first two keys."""
+    return F.struct(F.col("game_date").alias("d"), F.col("league_id").alias("l"))
+
+
 def ordered_positions(df: DataFrame, coarse: Column, order: list[Column | str], by: list[str] | None = None,
                       out: str = "position", total: str | None = None) -> DataFrame:
     """Add the 1-based position of each row in the order (coarse, *order), per `by` group.
@@ -40,7 +47,7 @@ def temporal_split(features: DataFrame, train_fraction: float = config.TRAIN_FRA
 
     The two rows of one game may fall on different sides.
     """
-    pos = ordered_positions(features, F.col("game_date"), ["league_id", "team"], out="_p", total="_n")
+    pos = ordered_positions(features, league_day(), ["team"], out="_p", total="_n")
     cut = F.floor(F.col("_n") * F.lit(train_fraction))
     return pos.withColumn("split", F.when(F.col("_p") <= cut, "train").otherwise("test")).drop("_n", "_p")
 
@@ -48,7 +55,7 @@ def temporal_split(features: DataFrame, train_fraction: float = config.TRAIN_FRA
 def cv_folds(train: DataFrame, folds: int = config.CV_FOLDS, label: str = config.TARGET) -> DataFrame:
     """Stratified, unshuffled folds: within each class of size m, the row of class rank k (in split
     order) goes to fold floor(folds (k - 1) / m)."""
-    ranked = ordered_positions(train, F.col("game_date"), ["league_id", "team"], by=[label], out="_k", total="_m")
+    ranked = ordered_positions(train, league_day(), ["team"], by=[label], out="_k", total="_m")
     fold = F.floor(F.lit(folds) * (F.col("_k") - 1) / F.col("_m")).cast("int")
     return ranked.withColumn("fold", fold).drop("_k", "_m")
 
