@@ -58,6 +58,18 @@ def first_table_with(html: Column, header: str) -> Column:
     return F.try_element_at(hit, F.lit(1))
 
 
+def spread_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
+    """Pages hash-partitioned by `key` over the session's cores when the scan has fewer splits.
+
+    Parsing costs far more per byte than moving page text, so a table stored in a few large row
+    groups is worth one shuffle; a scan that already has a split per core is left as it is.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if key not in pages.columns or pages.rdd.getNumPartitions() >= target:
+        return pages
+    return pages.repartition(target, key)
+
+
 def table_rows(pages: DataFrame, header: str, venue_index: int | None = None) -> DataFrame:
     """One row per complete data row of each page's table: page columns, `row_pos` and a `cells` map.
 
@@ -67,7 +79,7 @@ def table_rows(pages: DataFrame, header: str, venue_index: int | None = None) ->
     regular expression runs once per page.
     """
     other = [c for c in pages.columns if c != "html"]
-    p = pages.select(*other, first_table_with(F.col("html"), header).alias("_t"))
+    p = spread_pages(pages).select(*other, first_table_with(F.col("html"), header).alias("_t"))
     p = p.select(*other,
                  F.regexp_extract_all(F.regexp_extract(F.col("_t"), r"(?s)<thead[^>]*>(.*?)</thead>", 1),
                                       F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), F.lit(1)).alias("_head_rows"),
@@ -81,9 +93,13 @@ def table_rows(pages: DataFrame, header: str, venue_index: int | None = None) ->
         names = F.transform(names, lambda x, i: F.when(i == venue_index - 1, F.lit("HomeAway")).otherwise(x))
     p = p.withColumn("_names1", names)
     p = p.withColumn("_names", _rename(_dedupe_names(F.col("_names1"))))
-    rows = p.select(*other, "_names", F.posexplode("_body").alias("row_pos", "_row"))
-    rows = rows.withColumn("_vals", _cells(F.col("_row"), "td"))
-    rows = rows.filter(F.size("_vals") == F.size("_names"))
+    # Cells are cut out before the explode: a generated column is computed once, whereas a
+    # projection after it would be inlined into each later filter and re-run per reference.
+    # The outer explode keeps the optimizer from inferring a non-empty filter below it, which
+    # would inline (and so repeat) the whole page parse; pages without rows are dropped next.
+    p = p.select(*other, "_names", F.transform("_body", lambda r: _cells(r, "td")).alias("_body_cells"))
+    rows = p.select(*other, "_names", F.posexplode_outer("_body_cells").alias("row_pos", "_vals"))
+    rows = rows.filter(F.col("_vals").isNotNull() & (F.size("_vals") == F.size("_names")))
     return rows.select(*other, "row_pos", F.map_from_arrays("_names", "_vals").alias("cells"))
 
 
