@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_archive_date
+from courtline.sources.readers import spread
 
 # Common character entities and their text.
 ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&#x27;", "'"),
@@ -58,18 +59,6 @@ def first_table_with(html: Column, header: str) -> Column:
     return F.try_element_at(hit, F.lit(1))
 
 
-def spread_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
-    """Pages hash-partitioned by `key` over the session's cores when the scan has fewer splits.
-
-    Parsing costs far more per byte than moving page text, so a table stored in a few large row
-    groups is worth one shuffle; a scan that already has a split per core is left as it is.
-    """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if key not in pages.columns or pages.rdd.getNumPartitions() >= target:
-        return pages
-    return pages.repartition(target, key)
-
-
 def table_rows(pages: DataFrame, header: str, venue_index: int | None = None) -> DataFrame:
     """One row per complete data row of each page's table: page columns, `row_pos` and a `cells` map.
 
@@ -79,7 +68,7 @@ def table_rows(pages: DataFrame, header: str, venue_index: int | None = None) ->
     regular expression runs once per page.
     """
     other = [c for c in pages.columns if c != "html"]
-    p = spread_pages(pages).select(*other, first_table_with(F.col("html"), header).alias("_t"))
+    p = spread(pages, "page_id").select(*other, first_table_with(F.col("html"), header).alias("_t"))
     p = p.select(*other,
                  F.regexp_extract_all(F.regexp_extract(F.col("_t"), r"(?s)<thead[^>]*>(.*?)</thead>", 1),
                                       F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), F.lit(1)).alias("_head_rows"),

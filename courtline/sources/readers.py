@@ -20,6 +20,20 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """`df` hash-partitioned by a unique `key` over the session's cores when its scan has fewer splits.
+
+    A table stored in a few large row groups scans in as many tasks; where the work per row is
+    heavy (parsing text) one shuffle that spreads the rows evenly pays for itself. A unique key
+    spreads even repeated copies of a row. A scan that already has a split per core is left as
+    it is, so on a large table this adds nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if key not in df.columns or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 class RawInputs:
     """The raw tables of one input folder, read lazily on first use."""
 
