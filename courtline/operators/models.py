@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 import json
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -102,19 +103,40 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     return train.join(sizes, on=LABEL, how="left")
 
 
+@contextmanager
+def _persisted(rows: DataFrame, cache: bool = True):
+    """`rows` persisted for the duration of a fit unless the caller already persisted them.
+
+    A fit reads its rows several times (moments, count, then every solver pass), and the rows are
+    usually the end of a plan with joins and windows; persisting once avoids recomputing it.
+    `cache=False` is for rows that are a cheap filter of a persisted table (cross-validation folds).
+    """
+    if rows.is_cached or not cache:
+        yield rows
+        return
+    kept = rows.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def fit_logistic(train: DataFrame, c: float = config.LOGISTIC_C, moments=None, n: int | None = None,
-                 tol: float = FIT_TOL) -> PipelineModel:
-    moments = moments or feature_moments(train)
-    n = n if n is not None else train.count()
-    return logistic_pipeline(moments, c, n, tol=tol).fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+                 tol: float = FIT_TOL, cache: bool = True) -> PipelineModel:
+    with _persisted(train, cache) as rows:
+        moments = moments or feature_moments(rows)
+        n = n if n is not None else rows.count()
+        return logistic_pipeline(moments, c, n, tol=tol).fit(rows.withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
-def fit_forest(train: DataFrame, params: dict | None = None, seed: int = config.RANDOM_STATE) -> PipelineModel:
+def fit_forest(train: DataFrame, params: dict | None = None, seed: int = config.RANDOM_STATE,
+               cache: bool = True) -> PipelineModel:
     p = {**FOREST_DEFAULTS, **(params or {})}
-    t = train.withColumn(LABEL, F.col(LABEL).cast("double"))
-    if p.get("class_weight") == "balanced":
-        t = with_class_weights(t)
-    return forest_pipeline(p, seed).fit(t)
+    with _persisted(train, cache) as rows:
+        t = rows.withColumn(LABEL, F.col(LABEL).cast("double"))
+        if p.get("class_weight") == "balanced":
+            t = with_class_weights(t)
+        return forest_pipeline(p, seed).fit(t)
 
 
 def score_rows(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -159,7 +181,7 @@ def logistic_grid_search(folded: DataFrame, grid=config.LOGISTIC_C_GRID, folds:
     def one(job):
         c, f = job
         tr, te, mom, n = parts[f]
-        return c, f, auc_of(fit_logistic(tr, c, mom, n, tol=FOLD_TOL), te)
+        return c, f, auc_of(fit_logistic(tr, c, mom, n, tol=FOLD_TOL, cache=False), te)
 
     results = _parallel(one, list(itertools.product(grid, range(folds))), threads)
     rows = []
@@ -198,7 +220,7 @@ def forest_random_search(folded: DataFrame, candidates: list[dict], folds: int =
         i, f = job
         tr = folded.filter(F.col("fold") != f)
         te = folded.filter(F.col("fold") == f)
-        return i, auc_of(fit_forest(tr, candidates[i]), te)
+        return i, auc_of(fit_forest(tr, candidates[i], cache=False), te)
 
     results = _parallel(one, list(itertools.product(range(len(candidates)), range(folds))), threads)
     rows = []
