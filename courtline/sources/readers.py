@@ -26,10 +26,10 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     A table stored in a few large row groups scans in as many tasks; where the work per row is
     heavy (parsing text) one shuffle that spreads the rows evenly pays for itself. A unique key
     spreads even repeated copies of a row. A scan that already has a split per core is left as
-    it is, so on a large table this adds nothing.
+    it is, so on a large table this adds nothing. A stream is left as it is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if key not in df.columns or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming or key not in df.columns or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key)
 
