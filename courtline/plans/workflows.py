@@ -176,9 +176,9 @@ def league_cold_backfill(spark: SparkSession, base_dir: str, ws: Workspace | Non
     """Load archive pages for missing team-seasons, then rebuild games of the touched leagues only.
 
     Every page is parsed, but only rows whose (team, season, date) is not stored yet are
-    appended, so pages of complete team-seasons add nothing. Games are overwritten per league
-    (dynamic partition overwrite), so other leagues' rows are never rewritten. Returns the
-    team-seasons still missing afterwards.
+    appended, so pages of complete team-seasons add nothing. Games are replaced per league (a new
+    version of each touched league's partition), so other leagues' rows are never rewritten.
+    Returns the team-seasons still missing afterwards.
     """
     r = Run(spark, base_dir, "league_cold_backfill", workspace=ws)
     added, _ = archive_page_load(r.ws, r.raw.archive_gamelogs, r.raw.gamelog_pages)

@@ -2,19 +2,24 @@
 
 Every stage table lives under a workspace root on shared storage. An overwrite writes a new
 version folder and readers pick the newest version whose `_SUCCESS` marker exists, so a reader
-either sees the previous table or the new one. Appends add files to one partitioned folder; Spark
-commits each append as a unit.
+either sees the previous table or the new one. A per-partition overwrite appends a new version of
+the partitions it touches and readers keep the newest version of each. Appends add files to one
+partitioned folder; Spark commits each append as a unit. Nothing here deletes files.
 """
 
 from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6})$")
+# Partition column holding the version of a partition written by `overwrite_partitions`.
+STAGE_VERSION = "stage_version"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -109,9 +114,23 @@ class Workspace:
         w.parquet(f"{self.path(name)}/data")
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Replace only the partitions of table `name` that `df` has rows for."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_by).parquet(f"{self.path(name)}/data"))
+        """Replace, for readers, only the partitions of table `name` that `df` has rows for.
+
+        The rows are appended as a new version of each of their partitions (a `stage_version`
+        folder below the partition folders); `read_partitions` returns the newest version of every
+        partition. Nothing is deleted, and readers see either the old or the new version of a
+        partition, never a half-written one.
+        """
+        version = time.time_ns()
+        (df.withColumn(STAGE_VERSION, F.lit(version)).write.mode("append")
+           .partitionBy(*partition_by, STAGE_VERSION).parquet(f"{self.path(name)}/data"))
+
+    def read_partitions(self, name: str, partition_by: list[str]) -> DataFrame:
+        """Rows of the newest version of each partition of a table written by `overwrite_partitions`."""
+        t = self.spark.read.parquet(f"{self.path(name)}/data")
+        newest = t.groupBy(*partition_by).agg(F.max(STAGE_VERSION).alias(STAGE_VERSION))
+        cols = [c for c in t.columns if c != STAGE_VERSION]
+        return t.join(newest, on=[*partition_by, STAGE_VERSION], how="left_semi").select(*cols)
 
     def read(self, name: str) -> DataFrame:
         versions = self._versions(name)

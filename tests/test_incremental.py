@@ -89,3 +89,13 @@ def test_overwrite_twice_leaves_exactly_those_rows(spark):
     ws.overwrite("t", df)
     out = ws.overwrite("t", df)
     assert sorted(out.collect()) == sorted(df.collect())
+
+
+def test_partition_overwrite_replaces_only_touched_leagues(spark):
+    ws = Workspace.fresh(spark, "test-partitions")
+    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "league_id long, v string")
+    ws.overwrite_partitions("t", first, ["league_id"])
+    ws.overwrite_partitions("t", spark.createDataFrame([(1, "z")], "league_id long, v string"), ["league_id"])
+    got = sorted((r["league_id"], r["v"]) for r in ws.read_partitions("t", ["league_id"]).collect())
+    assert got == [(1, "z"), (2, "c")]
+    assert ws.read_partitions("t", ["league_id"]).columns == ["v", "league_id"]
