@@ -1,6 +1,8 @@
-"""Splits and classification metrics against brute-force computations over rows built here.
+"""Splits, classification metrics and feature exploration against brute-force computations over
+rows built here.
 
-Scores include exact ties, ties across the whole range, 0 and 1, and a class missing entirely.
+Scores include exact ties, ties across the whole range, 0 and 1, and a class missing entirely;
+the exploration rows include a constant feature.
 """
 
 import datetime as dt
@@ -123,3 +125,48 @@ def test_stratified_split_keeps_class_shares_and_is_repeatable(spark):
     assert a.select(*keys).exceptAll(b.select(*keys)).count() == 0
     assert stratified_split(df, seed=1).join(a.select(*keys), keys, "left_anti").count() > 0
     assert a.filter(F.col("split").isNull()).count() == 0
+
+
+def _explore_rows(spark):
+    import numpy as np
+
+    from courtline import config
+    rng = np.random.RandomState(9)
+    n = 400
+    cols = {f: rng.normal(size=n) for f in config.FEATURES}
+    cols["diff_roster"] = np.zeros(n)  # constant: no correlation, a single histogram bin
+    win = (cols["diff_pts"] + rng.normal(scale=0.5, size=n) > 0).astype(int)
+    rows = [tuple(float(cols[f][i]) for f in config.FEATURES) + (int(win[i]),) for i in range(n)]
+    schema = ", ".join(f"{f} double" for f in config.FEATURES) + ", win int"
+    return spark.createDataFrame(rows, schema), cols, win
+
+
+def test_feature_correlation_matches_numpy(spark):
+    import numpy as np
+
+    from courtline.operators.explore import feature_correlation
+    df, cols, win = _explore_rows(spark)
+    got = {r["feature"]: (r["r"], r["rank"]) for r in feature_correlation(df).collect()}
+    assert got["diff_roster"][0] is None
+    for f, x in cols.items():
+        if f != "diff_roster":
+            assert math.isclose(got[f][0], float(np.corrcoef(x, win)[0, 1]), rel_tol=1e-9, abs_tol=1e-12)
+    assert got["diff_pts"][1] == 1
+
+
+def test_feature_histogram_matches_numpy(spark):
+    import numpy as np
+
+    from courtline.operators.explore import feature_histogram
+    df, cols, win = _explore_rows(spark)
+    got = feature_histogram(df, columns=("diff_pts", "diff_roster")).collect()
+    for label in (0, 1):
+        x = cols["diff_pts"][win == label]
+        counts, edges = np.histogram(x, bins=40)
+        mine = sorted((r["bin"], r["count"], r["density"]) for r in got
+                      if r["feature"] == "diff_pts" and r["win"] == label)
+        assert [c for _, c, _ in mine] == counts.tolist()
+        dens, _ = np.histogram(x, bins=40, density=True)
+        assert np.allclose([d for _, _, d in mine], dens)
+        flat = [r for r in got if r["feature"] == "diff_roster" and r["win"] == label]
+        assert [(r["bin"], r["count"], r["density"]) for r in flat] == [(1, int((win == label).sum()), None)]
