@@ -5,10 +5,13 @@ Each takes a session and the folder that holds the tables as Parquet, and reads
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, simhash_dedup, source_mix
+from courtline.llm import exact_dedup, language_id, simhash_dedup, source_mix, syncmers, token_counts
+from courtline.llm.texts import held_out
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -19,6 +22,11 @@ def _hex64(value: Column) -> Column:
     return F.lpad(F.lower(F.hex(value)), 16, "0")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stays of those that are equal but for white space."""
     marks = exact_dedup.mark_copies(read_table(spark, base_dir, "documents"))
@@ -34,3 +42,21 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents repeated so that sources weigh in by the square root of their size."""
     return source_mix.mix_sources(read_table(spark, base_dir, "documents"), power=0.5)
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four folds of their ids."""
+    docs = read_table(spark, base_dir, "documents")
+    unseen = held_out(docs["doc_id"], 4, 2)
+    found = language_id.identify(docs, language_id.learn_profiles(docs.filter(~unseen)))
+    return found.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def token_counts_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document and how much of it fits a context of 512."""
+    return token_counts.count_tokens(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 512)
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it, and how alike they are."""
+    return syncmers.compare_with_edits(read_table(spark, base_dir, "documents"))
