@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, language_id, simhash_dedup, source_mix, syncmers, token_counts
+from courtline.llm import exact_dedup, language_id, packing, quality, repeated_passages, simhash_dedup, source_mix, syncmers, token_counts
 from courtline.llm.texts import held_out
 
 
@@ -60,3 +60,22 @@ def token_counts_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, and how alike they are."""
     return syncmers.compare_with_edits(read_table(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labels of three of four folds."""
+    docs, labels = (read_table(spark, base_dir, name) for name in ("documents", "labels"))
+    model = quality.fit(docs, labels.filter(~held_out(labels["doc_id"], 4, 2)))
+    found = quality.score_documents(docs, model, threshold=0.7)
+    return found.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2048."""
+    docs = read_table(spark, base_dir, "documents")
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), window=2048, with_ids=False)
+
+
+def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents have in common."""
+    return repeated_passages.repeated_passages(read_table(spark, base_dir, "documents"), least=50)

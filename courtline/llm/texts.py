@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -63,3 +64,18 @@ def pa_schema(schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def byte_characters(text: str) -> str:
+    """A text's bytes as the characters that stand for them in a byte-level vocabulary."""
+    if text.isascii() and text.isalnum():
+        return text
+    return text.encode().decode("latin-1").translate(_byte_table())
+
+
+@lru_cache(1)
+def _byte_table() -> dict[int, int]:
+    """Printable bytes stand for themselves, the others for characters from 256 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}

@@ -10,6 +10,7 @@ counts of frequent pieces are remembered.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from itertools import accumulate
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from courtline.llm.texts import map_texts
+from courtline.llm.texts import byte_characters, map_texts
 
 #: The characters of Unicode's White_Space property, which the tokenizer's own pattern splits at.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -33,19 +34,27 @@ class PrefixCounter(dict):
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.vocabulary = {token: token for token in self.tokenizer.get_vocab(with_added_tokens=False)}
         self.longest = max(map(len, self.vocabulary))
         self.follows: dict[tuple[str, str], bool] = {}
-        self.runs: dict[str, list[int]] = {}
+        self.runs: dict[str, tuple[list[str], list[int]]] = {}
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        counts = self[piece] = np.asarray(self._with_special(piece), "<u4").tobytes()
+        counts = self[piece] = array("I", self._word(piece) or self._with_special(piece)).tobytes()
         return counts
 
+    def _word(self, piece: str) -> list[int] | None:
+        """Counts of a plain word, with at most one space before and one mark after; else None."""
+        word = piece[:-1] if piece[-1] in ".,;:!?" else piece
+        if not (word[1:] if word[:1] == " " else word).isalpha():
+            return None
+        counts = self._run(word)
+        return counts if word is piece else [*counts, counts[-1] + 1]
+
     def counts(self, text: str) -> np.ndarray:
         """Token count of every non-empty prefix of `text`, by its number of characters."""
         pieces = PIECES.findall(text)
@@ -83,29 +92,32 @@ class PrefixCounter(dict):
 
     def _run(self, text: str) -> list[int]:
         """Counts at every character of a run that the tokenizer never splits before its merges."""
-        known = self.runs.get(text)
-        if known is None:
-            if len(self.runs) >= REMEMBERED:
-                self.runs.clear()
-            known = self.runs[text] = self._count_run(text)
-        return known
-
-    def _count_run(self, text: str) -> list[int]:
-        run = _byte_characters(text)
-        vocabulary, follows, longest = self.vocabulary, self.follows, self.longest
-        last, count = [""], [0]
-        for end in range(1, len(run) + 1):
+        run = byte_characters(text)
+        count = (self.runs.get(run) or self._extend(run))[1]
+        if len(run) == len(text):
+            return count[1:]
+        return [count[i] for i in accumulate(len(c.encode()) for c in text)]
+
+    def _extend(self, run: str) -> tuple[list[str], list[int]]:
+        """The last token and the token count at every prefix, going on from the longest one known."""
+        if len(self.runs) >= REMEMBERED:
+            self.runs.clear()
+        known = self.runs.get
+        last, count = next((found for cut in range(len(run) - 1, max(1, len(run) - 12), -1) if (found := known(run[:cut]))),
+                           ([""], [0]))
+        last, count = last.copy(), count.copy()
+        token_of, follows, longest = self.vocabulary.get, self.follows, self.longest
+        for end in range(len(last), len(run) + 1):
             for start in range(end - longest if end > longest else 0, end):
-                token = run[start:end]
-                if token in vocabulary:
+                token = token_of(run[start:end])
+                if token:
                     fits = follows.get((last[start], token))
                     if fits or fits is None and self._can_follow(last[start], token):
                         last.append(token)
                         count.append(count[start] + 1)
                         break
-        if len(run) == len(text):
-            return count[1:]
-        return [count[i] for i in accumulate(len(c.encode()) for c in text)]
+        self.runs[run] = last, count
+        return last, count
 
     def _can_follow(self, before: str, token: str) -> bool:
         """Whether the merges leave two tokens side by side as they are."""
@@ -116,21 +128,6 @@ class PrefixCounter(dict):
         return fits
 
 
-def _byte_characters(text: str) -> str:
-    """A text's bytes as the characters that stand for them in a byte-level vocabulary."""
-    if text.isascii() and text.isalnum():
-        return text
-    return text.encode().decode("latin-1").translate(_byte_table())
-
-
-@lru_cache(1)
-def _byte_table() -> dict[int, int]:
-    """Printable bytes stand for themselves, the others for characters from 256 on, in order."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in printable]
-    return {b: 256 + i for i, b in enumerate(others)}
-
-
 @lru_cache(2)
 def _counter(tokenizer: str) -> PrefixCounter:
     return PrefixCounter(tokenizer)
