@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, language_id, packing, quality, repeated_passages, simhash_dedup, source_mix, syncmers, token_counts
+from courtline.llm import exact_dedup, language_id, language_model, packing, quality, repeated_passages, simhash_dedup, source_mix, syncmers, token_counts
 from courtline.llm.texts import held_out
 
 
@@ -79,3 +79,8 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents have in common."""
     return repeated_passages.repeated_passages(read_table(spark, base_dir, "documents"), least=50)
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely a language model of four of five folds of the documents finds each of them."""
+    return language_model.score_texts(read_table(spark, base_dir, "documents"), lambda doc_id: held_out(doc_id, 5, 1))
