@@ -33,11 +33,11 @@ PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 1.0
 #: Sweeps before the first seating that counts, and seatings that are averaged.
 BURN_IN, SAMPLES = 2, 3
 #: Bytes of text whose tokens one task seats.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 6 << 20
 #: Least share of all tokens, at any size, that makes a word frequent: at most its inverse are.
 LEAST_SHARE = 1e-4
 #: Word hashes that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 END = b"\n"
 TOKENS = "shard int, rows array<long>, ids array<long>, unseen array<boolean>, doc array<int>, word array<long>, context array<short>"
 TOTALS = "kind string, value long, sample int, n double"
