@@ -103,13 +103,14 @@ def roster_strength(rows: DataFrame) -> DataFrame:
 def team_availability(values: DataFrame, injuries: DataFrame) -> DataFrame:
     """Roster strength minus the value lost to injuries, and the share that remains.
 
-    lost = sum of value x (1 - clip(factor, 0, 1)) over the team's injury rows, whatever the flag.
+    lost = sum of value x (1 - clip(factor, 0, 1)) over the team's injury rows, whatever the flag;
+    an unknown factor loses nothing.
     Teams without players are dropped; teams without injuries lose 0.
     """
     strength = values.groupBy("league_id", "team").agg(
         F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("roster_strength"))
     loss = F.coalesce(F.col("player_value"), F.lit(0.0)) * (
-        F.lit(1.0) - F.coalesce(clip("availability_factor", 0.0, 1.0), F.lit(0.0)))
+        F.lit(1.0) - F.coalesce(clip("availability_factor", 0.0, 1.0), F.lit(1.0)))
     lost = injuries.groupBy("league_id", "team").agg(F.sum(F.coalesce(loss, F.lit(0.0))).alias("lost_value"))
     out = strength.join(lost, on=["league_id", "team"], how="left").fillna(0.0, subset=["lost_value"])
     out = out.withColumn("available_strength", F.greatest(F.col("roster_strength") - F.col("lost_value"), F.lit(0.0)))
@@ -202,7 +203,7 @@ def injuries_with_fallback(payloads: DataFrame, values: DataFrame, aliases: Data
               .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")))
     current = payloads.join(latest, on=["league_id", "payload_id"], how="left_semi")
     feed = normalize_feed_team(injury_json_flatten(current), aliases)
-    feed = status_availability(feed.withColumn("status", F.trim(F.col("status"))))
+    feed = status_availability(feed)
     feed = attach_player_values(feed.withColumn("player_value", F.lit(0.0)), values)
     feed = feed.select(*INJURY_COLUMNS).withColumn("source", F.lit("feed"))
     feed_leagues = F.broadcast(feed.select("league_id").distinct())

@@ -45,7 +45,7 @@ class Run:
 
     @cached_property
     def players(self) -> DataFrame:
-        return api_snapshot_ingest(self.raw.players, self.aliases)
+        return api_snapshot_ingest(self.raw.players, self.aliases, trim_names=False)
 
     @cached_property
     def values(self) -> DataFrame:

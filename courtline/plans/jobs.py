@@ -61,7 +61,7 @@ def feature_dataset_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-ready matchup table; also records opponents that never occur as a team."""
     r = Run(spark, base_dir, "feature_dataset")
     out = r.features
-    r.ws.overwrite("unresolved_opponents", cleaning.unresolved_opponents(r.games))
+    r.ws.overwrite("unresolved_opponents", cleaning.unresolved_opponents(r.games, k=None))
     return out
 
 
@@ -75,8 +75,9 @@ def api_gamelog_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def api_snapshot_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Player snapshot with a fixed schema; replaces the stored players table."""
+    from courtline.sources.api import api_snapshot_ingest
     r = Run(spark, base_dir, "api_snapshot_ingest")
-    return r.ws.overwrite("players", r.players)
+    return r.ws.overwrite("players", api_snapshot_ingest(r.raw.players, r.aliases))
 
 
 def api_schedule_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,7 +216,8 @@ def injury_only_availability_job(spark: SparkSession, base_dir: str) -> DataFram
     from courtline.operators.roster import coerce_injury_types, injury_only_availability
     r = Run(spark, base_dir, "injury_only_availability")
     text = r.ws.path("injuries_text")
-    r.injuries.write.mode("overwrite").option("header", True).csv(text)
+    (r.injuries.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(text))
     back = spark.read.option("header", True).option("inferSchema", False).csv(text)
     back = back.withColumn("league_id", F.col("league_id").cast("long"))
     return injury_only_availability(coerce_injury_types(back))

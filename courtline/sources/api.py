@@ -21,19 +21,23 @@ def api_gamelog_ingest(api_games: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     team_text = F.when(F.trim(F.col("Team")) != "", F.trim(F.col("Team"))).otherwise(
         F.trim(F.col("TEAM_ABBREVIATION")))
-    out = resolve(api_games, team_text, code_lookup(aliases), "team")
+    # Column names ignore case, so the resolved team would hide the fetched one.
+    out = resolve(api_games.withColumn("raw_team", F.col("Team")), team_text, code_lookup(aliases), "team")
     stats = [nan_to_null(c).alias(c) for c in API_STATS if c in api_games.columns]
     keep = [c for c in api_games.columns if c not in API_STATS + ["Team", "GAME_DATE"]]
-    return out.select(*keep, F.col("Team").alias("raw_team"), "team",
+    return out.select(*keep, "raw_team", "team",
                       parse_game_date("GAME_DATE").alias("game_date"), *stats)
 
 
-def api_snapshot_ingest(players: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Player statistics snapshot with snake_case columns, trimmed names and canonical teams."""
+def api_snapshot_ingest(players: DataFrame, aliases: DataFrame, trim_names: bool = True) -> DataFrame:
+    """Player statistics snapshot with snake_case columns and canonical teams.
+
+    Names are trimmed unless `trim_names` is false: values are matched by the name as it was fetched.
+    """
     out = resolve(players, F.trim(F.col("TEAM_ABBREVIATION")), code_lookup(aliases), "team")
     return out.select(
         F.col("PLAYER_ID").alias("player_id"), "league_id",
-        F.trim(F.col("PLAYER_NAME")).alias("player_name"), "team",
+        (F.trim("PLAYER_NAME") if trim_names else F.col("PLAYER_NAME")).alias("player_name"), "team",
         F.col("GP").alias("gp"),
         *[nan_to_null(c).alias(c.lower()) for c in ["PTS", "REB", "AST", "STL", "BLK", "TOV"]],
     )

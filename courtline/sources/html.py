@@ -32,7 +32,7 @@ def cell_text(c: Column) -> Column:
 
 
 def _cells(row: Column, tag: str = "t[dh]") -> Column:
-    return F.transform(F.regexp_extract_all(row, F.lit(rf"(?s)<{tag}[^>]*>(.*?)</{tag}>"), F.lit(1)), cell_text)
+    return F.transform(F.regexp_extract_all(row, F.lit(rf"(?is)<{tag}[^>]*>(.*?)</{tag}>"), F.lit(1)), cell_text)
 
 
 def _dedupe_names(names: Column) -> Column:
@@ -53,8 +53,8 @@ def _rename(names: Column) -> Column:
 
 def first_table_with(html: Column, header: str) -> Column:
     """The first table, outside comments, whose header cells include `header` (null if none)."""
-    clean = F.regexp_replace(html, r"(?s)<!--.*?(-->|$)", "")
-    tables = F.regexp_extract_all(clean, F.lit(r"(?s)(<table.*?(?:</table>|$))"), F.lit(1))
+    clean = F.regexp_replace(html, r"(?is)<!--.*?(-->|$)", "")
+    tables = F.regexp_extract_all(clean, F.lit(r"(?is)(<table.*?(?:</table>|$))"), F.lit(1))
     hit = F.filter(tables, lambda t: t.rlike(rf"<th[^>]*>\s*{header}\s*</th>"))
     return F.try_element_at(hit, F.lit(1))
 
@@ -70,13 +70,13 @@ def table_rows(pages: DataFrame, header: str, venue_index: int | None = None) ->
     other = [c for c in pages.columns if c != "html"]
     p = spread(pages, "page_id").select(*other, first_table_with(F.col("html"), header).alias("_t"))
     p = p.select(*other,
-                 F.regexp_extract_all(F.regexp_extract(F.col("_t"), r"(?s)<thead[^>]*>(.*?)</thead>", 1),
-                                      F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), F.lit(1)).alias("_head_rows"),
-                 F.regexp_extract_all(F.col("_t"), F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), F.lit(1)).alias("_rows"))
+                 F.regexp_extract_all(F.regexp_extract(F.col("_t"), r"(?is)<thead[^>]*>(.*?)</thead>", 1),
+                                      F.lit(r"(?is)<tr[^>]*>(.*?)</tr>"), F.lit(1)).alias("_head_rows"),
+                 F.regexp_extract_all(F.col("_t"), F.lit(r"(?is)<tr[^>]*>(.*?)</tr>"), F.lit(1)).alias("_rows"))
     header_row = F.when(F.size("_head_rows") > 0, F.element_at("_head_rows", -1)).otherwise(
-        F.try_element_at(F.filter("_rows", lambda r: r.contains("<th")), F.lit(1)))
+        F.try_element_at(F.filter("_rows", lambda r: r.rlike("(?i)<th")), F.lit(1)))
     p = p.select(*other, _cells(header_row, "th").alias("_names0"),
-                 F.filter("_rows", lambda r: ~r.contains("<th")).alias("_body"))
+                 F.filter("_rows", lambda r: r.rlike("(?i)<td")).alias("_body"))
     names = F.col("_names0")
     if venue_index is not None:
         names = F.transform(names, lambda x, i: F.when(i == venue_index - 1, F.lit("HomeAway")).otherwise(x))
@@ -86,7 +86,7 @@ def table_rows(pages: DataFrame, header: str, venue_index: int | None = None) ->
     # projection after it would be inlined into each later filter and re-run per reference.
     # The outer explode keeps the optimizer from inferring a non-empty filter below it, which
     # would inline (and so repeat) the whole page parse; pages without rows are dropped next.
-    p = p.select(*other, "_names", F.transform("_body", lambda r: _cells(r, "td")).alias("_body_cells"))
+    p = p.select(*other, "_names", F.transform("_body", lambda r: _cells(r)).alias("_body_cells"))
     rows = p.select(*other, "_names", F.posexplode_outer("_body_cells").alias("row_pos", "_vals"))
     rows = rows.filter(F.col("_vals").isNotNull() & (F.size("_vals") == F.size("_names")))
     return rows.select(*other, "row_pos", F.map_from_arrays("_names", "_vals").alias("cells"))
