@@ -68,8 +68,11 @@ def pa_schema(schema: str) -> pa.Schema:
 
 def byte_characters(text: str) -> str:
     """A text's bytes as the characters that stand for them in a byte-level vocabulary."""
-    if text.isascii() and text.isalnum():
-        return text
+    if text.isascii():
+        if text.isalnum():
+            return text
+        if text[:1] == " " and text[1:].isalnum():
+            return "\u0120" + text[1:]
     return text.encode().decode("latin-1").translate(_byte_table())
 
 

@@ -14,6 +14,7 @@ from array import array
 from functools import lru_cache
 from itertools import accumulate
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,10 +35,12 @@ class PrefixCounter(dict):
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.vocabulary = {token: token for token in self.tokenizer.get_vocab(with_added_tokens=False)}
-        self.longest = max(map(len, self.vocabulary))
+        self.vocabulary = ahocorasick.Automaton()
+        for token in self.tokenizer.get_vocab(with_added_tokens=False):
+            self.vocabulary.add_word(token, (len(token), token))
+        self.vocabulary.make_automaton()
         self.follows: dict[tuple[str, str], bool] = {}
-        self.runs: dict[str, tuple[list[str], list[int]]] = {}
+        self.runs: dict[str, list[int]] = {}
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
@@ -93,31 +96,25 @@ class PrefixCounter(dict):
     def _run(self, text: str) -> list[int]:
         """Counts at every character of a run that the tokenizer never splits before its merges."""
         run = byte_characters(text)
-        count = (self.runs.get(run) or self._extend(run))[1]
+        count = self.runs.get(run) or self._count(run)
         if len(run) == len(text):
             return count[1:]
         return [count[i] for i in accumulate(len(c.encode()) for c in text)]
 
-    def _extend(self, run: str) -> tuple[list[str], list[int]]:
-        """The last token and the token count at every prefix, going on from the longest one known."""
+    def _count(self, run: str) -> list[int]:
+        """The token count at every prefix, from the empty one on."""
         if len(self.runs) >= REMEMBERED:
             self.runs.clear()
-        known = self.runs.get
-        last, count = next((found for cut in range(len(run) - 1, max(1, len(run) - 12), -1) if (found := known(run[:cut]))),
-                           ([""], [0]))
-        last, count = last.copy(), count.copy()
-        token_of, follows, longest = self.vocabulary.get, self.follows, self.longest
-        for end in range(len(last), len(run) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = token_of(run[start:end])
-                if token:
-                    fits = follows.get((last[start], token))
-                    if fits or fits is None and self._can_follow(last[start], token):
-                        last.append(token)
-                        count.append(count[start] + 1)
-                        break
-        self.runs[run] = last, count
-        return last, count
+        last, count, follows = [""], [0], self.follows
+        for end, (length, token) in self.vocabulary.iter(run):
+            if len(last) == end + 1:  # no token is known yet to end this prefix
+                start = end + 1 - length
+                fits = follows.get((last[start], token))
+                if fits or fits is None and self._can_follow(last[start], token):
+                    last.append(token)
+                    count.append(count[start] + 1)
+        self.runs[run] = count
+        return count
 
     def _can_follow(self, before: str, token: str) -> bool:
         """Whether the merges leave two tokens side by side as they are."""
