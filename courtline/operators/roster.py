@@ -74,7 +74,7 @@ def games_played_availability(values: DataFrame) -> DataFrame:
     large league is reduced map-side instead of landing in one window partition.
     """
     m = values.groupBy("league_id").agg(F.max("gp").alias("_max_gp"))
-    out = values.join(F.broadcast(m), on="league_id", how="left")  # one row per league
+    out = values.join(m, on="league_id", how="left")  # one row per league
     factor = F.when(F.col("gp").isNotNull() & (F.col("_max_gp") != 0),
                     clip(F.col("gp") / F.col("_max_gp"), 0.0, 1.0))
     avail = F.coalesce(factor > F.lit(config.GAMES_PLAYED_AVAILABLE_ABOVE), F.lit(False))
@@ -162,7 +162,7 @@ def repair_player_values(injuries: DataFrame, values: DataFrame) -> DataFrame:
     """
     zero = _all_zero_leagues(injuries, "player_value").withColumn("_repair", F.lit(True))
     lk = _first_player_by(values, ["league_id", "player_name", "team"], ["value"])
-    out = injuries.join(F.broadcast(zero), on="league_id", how="left").join(lk, on=["league_id", "player_name", "team"], how="left")
+    out = injuries.join(zero, on="league_id", how="left").join(lk, on=["league_id", "player_name", "team"], how="left")
     pv = F.when(F.col("_repair"), F.coalesce(F.col("value"), F.lit(0.0))).otherwise(F.col("player_value"))
     return out.withColumn("player_value", pv).drop("_repair", "value").select(*injuries.columns)
 
@@ -176,7 +176,7 @@ def injury_report(injuries: DataFrame, values: DataFrame, team: str | None = Non
     stats = _first_player_by(values, ["league_id", "player_name"], ["pts", "reb", "ast"])
     rows = injuries.join(stats, on=["league_id", "player_name"], how="left")
     zero = _all_zero_leagues(injuries, "player_value").withColumn("_recompute", F.lit(True))
-    rows = rows.join(F.broadcast(zero), on="league_id", how="left")
+    rows = rows.join(zero, on="league_id", how="left")
     pv = F.when(F.col("_recompute"), weighted_sum(config.REPORT_VALUE_WEIGHTS)).otherwise(F.col("player_value"))
     rows = rows.withColumn("player_value", pv).filter(~F.coalesce(F.col("is_available"), F.lit(False)))
     if team:
@@ -206,6 +206,6 @@ def injuries_with_fallback(payloads: DataFrame, values: DataFrame, aliases: Data
     feed = status_availability(feed)
     feed = attach_player_values(feed.withColumn("player_value", F.lit(0.0)), values)
     feed = feed.select(*INJURY_COLUMNS).withColumn("source", F.lit("feed"))
-    feed_leagues = F.broadcast(feed.select("league_id").distinct())
+    feed_leagues = feed.select("league_id").distinct()
     fallback = games_played_availability(values).join(feed_leagues, on="league_id", how="left_anti")
     return feed.unionByName(fallback.select(*INJURY_COLUMNS).withColumn("source", F.lit("games_played")))

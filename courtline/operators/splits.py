@@ -1,10 +1,9 @@
 """Positions in a global order without a single-partition window over the facts.
 
-Rows are counted per coarse key (a league-day, or the top bits of a hash), the small table of
-counts gets running offsets, and each row's rank within its coarse key is added. Only the table
-of coarse counts is ordered globally; it is bounded by the calendar times the leagues (or by
-4,096 hash buckets). The rank within a coarse key is the only per-row window, and a league-day
-holds at most one row per team of the league.
+Rows are counted per outer key (a date, or the top bits of a hash) and per inner key within it (a
+league). Offsets run over the outer keys, then over the inner keys of each outer key, and each row's
+rank within both is added. Only the counts per outer key are ordered globally: the calendar (or 4,096
+hash buckets) bounds them, however many leagues there are. A league-day holds at most one row per team.
 """
 
 from __future__ import annotations
@@ -17,29 +16,30 @@ from courtline import config
 SPLIT_ORDER = ["game_date", "league_id", "team"]
 
 
-def league_day() -> Column:
-    """Coarse key of the split order: (game_date, league_id) orders exactly like its first two keys."""
-    return F.struct(F.col("game_date").alias("d"), F.col("league_id").alias("l"))
+def ordered_positions(df: DataFrame, outer: Column, inner: Column, order: list[Column | str],
+                      by: list[str] | None = None, out: str = "position", total: str | None = None) -> DataFrame:
+    """Add the 1-based position of each row in the order (outer, inner, *order), per `by` group.
 
-
-def ordered_positions(df: DataFrame, coarse: Column, order: list[Column | str], by: list[str] | None = None,
-                      out: str = "position", total: str | None = None) -> DataFrame:
-    """Add the 1-based position of each row in the order (coarse, *order), per `by` group.
-
-    `coarse` must be monotone with the wanted order and of bounded cardinality. `total` names an
-    optional column holding the group's row count.
+    `outer` must have few distinct values at any size. `total` names an optional column holding
+    the group's row count.
     """
     by = by or []
-    d = df.withColumn("_coarse", coarse)
-    counts = d.groupBy(*by, "_coarse").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*by).orderBy("_coarse").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    if total:
-        counts = counts.withColumn(total, F.sum("_cnt").over(Window.partitionBy(*by)))
-    counts = counts.drop("_cnt")
-    within = Window.partitionBy(*by, "_coarse").orderBy(*order)
-    d = d.withColumn("_rank", F.row_number().over(within)).join(counts, on=[*by, "_coarse"], how="inner")
-    return d.withColumn(out, (F.col("_offset") + F.col("_rank")).cast("long")).drop("_coarse", "_offset", "_rank")
+    d = df.withColumn("_outer", outer).withColumn("_inner", inner)
+    counts = d.groupBy(*by, "_outer", "_inner").agg(F.count(F.lit(1)).alias("_cnt"))
+    outers = counts.groupBy(*by, "_outer").agg(F.sum("_cnt").alias("_cnt"))
+    outers = outers.select(*by, "_outer", _sum_before(by, "_outer").alias("_base"),
+                           F.sum("_cnt").over(Window.partitionBy(*by)).alias(total or "_total"))
+    counts = counts.select(*by, "_outer", "_inner", _sum_before([*by, "_outer"], "_inner").alias("_offset"))
+    within = Window.partitionBy(*by, "_outer", "_inner").orderBy(*order)
+    d = (d.withColumn("_rank", F.row_number().over(within))
+         .join(counts, on=[*by, "_outer", "_inner"]).join(outers, on=[*by, "_outer"]))
+    return (d.withColumn(out, (F.col("_base") + F.col("_offset") + F.col("_rank")).cast("long"))
+            .drop("_outer", "_inner", "_base", "_offset", "_rank", "_total"))
+
+
+def _sum_before(by: list[str], order: str) -> Column:
+    before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_cnt").over(before), F.lit(0))
 
 
 def temporal_split(features: DataFrame, train_fraction: float = config.TRAIN_FRACTION) -> DataFrame:
@@ -47,7 +47,7 @@ def temporal_split(features: DataFrame, train_fraction: float = config.TRAIN_FRA
 
     The two rows of one game may fall on different sides.
     """
-    pos = ordered_positions(features, league_day(), ["team"], out="_p", total="_n")
+    pos = ordered_positions(features, F.col("game_date"), F.col("league_id"), ["team"], out="_p", total="_n")
     cut = F.floor(F.col("_n") * F.lit(train_fraction))
     return pos.withColumn("split", F.when(F.col("_p") <= cut, "train").otherwise("test")).drop("_n", "_p")
 
@@ -55,7 +55,7 @@ def temporal_split(features: DataFrame, train_fraction: float = config.TRAIN_FRA
 def cv_folds(train: DataFrame, folds: int = config.CV_FOLDS, label: str = config.TARGET) -> DataFrame:
     """Stratified, unshuffled folds: within each class of size m, the row of class rank k (in split
     order) goes to fold floor(folds (k - 1) / m)."""
-    ranked = ordered_positions(train, league_day(), ["team"], by=[label], out="_k", total="_m")
+    ranked = ordered_positions(train, F.col("game_date"), F.col("league_id"), ["team"], by=[label], out="_k", total="_m")
     fold = F.floor(F.lit(folds) * (F.col("_k") - 1) / F.col("_m")).cast("int")
     return ranked.withColumn("fold", fold).drop("_k", "_m")
 
@@ -70,6 +70,6 @@ def stratified_split(features: DataFrame, seed: int = config.RANDOM_STATE,
     """
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
     d = features.withColumn("_h", h)
-    pos = ordered_positions(d, F.shiftright(F.col("_h"), 52), ["_h", *keys], by=[label], out="_k", total="_m")
+    pos = ordered_positions(d, F.shiftright(F.col("_h"), 52), F.lit(0), ["_h", *keys], by=[label], out="_k", total="_m")
     cut = F.floor(F.col("_m") * F.lit(train_fraction))
     return pos.withColumn("split", F.when(F.col("_k") <= cut, "train").otherwise("test")).drop("_h", "_m")

@@ -53,7 +53,10 @@ class Run:
 
     @cached_property
     def games(self) -> DataFrame:
-        return self.ws.overwrite("games", clean_games(self.api_log, self.archive, self.aliases))
+        out = self.ws.overwrite("games", clean_games(self.api_log, self.archive, self.aliases))
+        if out.isEmpty():
+            raise ValueError("neither the current-season log nor the archive has a valid game")
+        return out
 
     @cached_property
     def team_state(self) -> DataFrame:

@@ -54,7 +54,10 @@ def drop_warmup_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def matchup_differentials_job(spark: SparkSession, base_dir: str) -> DataFrame:
     r = Run(spark, base_dir, "matchup_differentials")
-    return matchups.matchup_differentials(matchups.drop_warmup_rows(r.team_state))
+    out = r.ws.overwrite("matchups", matchups.matchup_differentials(matchups.drop_warmup_rows(r.team_state)))
+    if out.isEmpty():
+        raise ValueError("the matchup join produced no rows: no team-game has its opponent's row")
+    return out
 
 
 def feature_dataset_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -500,10 +503,35 @@ def retrain_decision_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_schedules_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly pages, playoff pages and the feed in one schedule, with the stored one as fallback."""
+    from courtline.operators.schedule import merge_schedules
+    from courtline.sources.api import api_schedule_ingest
+    from courtline.sources.html import html_schedule_extract
+    r = Run(spark, base_dir, "merge_schedules")
+    pages = r.raw.schedule_pages
+    playoffs = F.col("month") == "playoffs"
+    sources = [html_schedule_extract(pages.filter(kind), r.aliases, config.DEFAULT_AS_OF) for kind in (~playoffs, playoffs)]
+    merged = r.ws.overwrite("fetched_schedule", merge_schedules([*sources, api_schedule_ingest(r.raw.schedule_feed, r.aliases)]))
+    return merge_schedules([merged], r.raw.stored_schedule)
+
+
+def schedule_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from courtline.plans.workflows import schedule_refresh
     return schedule_refresh(spark, base_dir)
 
 
+def html_schedule_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fixtures from the reference day on that the raw schedule pages list."""
+    from courtline.sources.html import html_schedule_extract
+    r = Run(spark, base_dir, "html_schedule_extract")
+    return html_schedule_extract(r.raw.schedule_pages, r.aliases, config.DEFAULT_AS_OF)
+
+
+def season_standings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from courtline.operators.standings import season_standings
+    return season_standings(Run(spark, base_dir, "season_standings").games)
+
+
 def archive_page_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the raw game-log pages newly appended to the archive."""
     from courtline.plans.workflows import ARCHIVE_TEXT_COLUMNS, archive_page_load

@@ -9,6 +9,8 @@ lineage and lets a lost executor recompute from stored files rather than from th
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from courtline.sources.readers import RawInputs
 from courtline.sources.schemas import RAW_TABLES
 from courtline.sources.sinks import Workspace
 
+log = logging.getLogger(__name__)
+
 PREDICTION_COLUMNS = ["league_id", "date", "home_team", "away_team", "home_prob", "away_prob",
                       "predicted_winner", "is_fallback"]
 GAME_RESULT_COLUMNS = ["league_id", "team", "game_date", "opponent", "win", "pts", "opp_pts"]
@@ -183,7 +187,7 @@ def league_cold_backfill(spark: SparkSession, base_dir: str, ws: Workspace | Non
     r = Run(spark, base_dir, "league_cold_backfill", workspace=ws)
     added, _ = archive_page_load(r.ws, r.raw.archive_gamelogs, r.raw.gamelog_pages)
     extended = archive_of(r.ws, r.raw.archive_gamelogs)
-    touched = F.broadcast(added.select("league_id").distinct())
+    touched = added.select("league_id").distinct()
     games = clean_games(r.raw.api_gamelogs.join(touched, "league_id", "left_semi"),
                         extended.join(touched, "league_id", "left_semi"), r.aliases)
     r.ws.overwrite_partitions("games_by_league", games, ["league_id"])
@@ -191,15 +195,22 @@ def league_cold_backfill(spark: SparkSession, base_dir: str, ws: Workspace | Non
 
 
 def schedule_refresh(spark: SparkSession, base_dir: str, ws: Workspace | None = None,
-                     schedule_pages: DataFrame | None = None) -> DataFrame:
-    """Distinct union of page and feed schedules; a league with no fixture in any source keeps the
-    previously stored schedule. The merged schedule replaces the stored one."""
-    r = Run(spark, base_dir, "merge_schedules", workspace=ws)
-    sources = [api_schedule_ingest(r.raw.schedule_feed, r.aliases)]
-    if schedule_pages is not None:
-        sources.append(html_schedule_extract(schedule_pages, r.aliases, config.DEFAULT_AS_OF))
-    previous = r.ws.read("schedule") if r.ws.exists("schedule") else None
-    return r.ws.overwrite("schedule", merge_schedules(sources, previous))
+                     as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
+    """Replace the stored schedule by the distinct fixtures of the schedule pages and the feed.
+
+    A league with no fixture in either keeps its old schedule: the one this workspace holds, else
+    the `stored_schedule` table. Such leagues are stored as `leagues_on_old_schedule`, and a
+    warning says how many there are.
+    """
+    r = Run(spark, base_dir, "schedule_refresh", workspace=ws)
+    previous = r.ws.read("schedule") if r.ws.exists("schedule") else r.raw.stored_schedule
+    fresh = r.ws.overwrite("fetched_schedule", merge_schedules([
+        html_schedule_extract(r.raw.schedule_pages, r.aliases, as_of), api_schedule_ingest(r.raw.schedule_feed, r.aliases)]))
+    old = previous.select("league_id").distinct().join(fresh, "league_id", "left_anti")
+    left = r.ws.overwrite("leagues_on_old_schedule", old).count()
+    if left:
+        log.warning("%d leagues keep their old schedule: no page or feed lists a fixture of theirs", left)
+    return r.ws.overwrite("schedule", merge_schedules([fresh], previous))
 
 
 def retrain_check(ws: Workspace, before: DataFrame, after: DataFrame,

@@ -24,11 +24,11 @@ ARCHIVE_COLUMNS = ["Date", "HomeAway", "Opp", "Tm", "Opp_1", "FGPct", "FG3Pct",
 
 
 def cell_text(c: Column) -> Column:
-    """Tags removed, entities decoded, surrounding white space trimmed."""
+    """Tags removed, entities decoded, runs of white space made one space, trimmed."""
     t = F.regexp_replace(c, r"<[^>]*>", "")
     for ent, txt in ENTITIES:
         t = F.replace(t, F.lit(ent), F.lit(txt))
-    return F.regexp_replace(t, r"^\s+|\s+$", "")
+    return F.trim(F.regexp_replace(t, r"\s+", " "))
 
 
 def _cells(row: Column, tag: str = "t[dh]") -> Column:
@@ -55,7 +55,7 @@ def first_table_with(html: Column, header: str) -> Column:
     """The first table, outside comments, whose header cells include `header` (null if none)."""
     clean = F.regexp_replace(html, r"(?is)<!--.*?(-->|$)", "")
     tables = F.regexp_extract_all(clean, F.lit(r"(?is)(<table.*?(?:</table>|$))"), F.lit(1))
-    hit = F.filter(tables, lambda t: t.rlike(rf"<th[^>]*>\s*{header}\s*</th>"))
+    hit = F.filter(tables, lambda t: t.rlike(rf"(?i:<th)[^>]*>(?:\s|<[^>]*>)*{header}(?:\s|<[^>]*>)*(?i:</th>)"))
     return F.try_element_at(hit, F.lit(1))
 
 

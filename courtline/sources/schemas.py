@@ -37,6 +37,9 @@ SCHEDULE_FEED = _struct(
 
 GAMELOG_PAGES = _struct(("page_id", L), ("league_id", L), ("team", S), ("season", I), ("html", S))
 
+SCHEDULE_PAGES = _struct(("page_id", L), ("league_id", L), ("month", S), ("html", S))
+STORED_SCHEDULE = _struct(("fixture_id", L), ("league_id", L), ("game_date", T.DateType()), ("home", S), ("away", S))
+
 RAW_TABLES = {
     "team_aliases": TEAM_ALIASES,
     "api_gamelogs": API_GAMELOGS,
@@ -45,6 +48,8 @@ RAW_TABLES = {
     "injury_payloads": INJURY_PAYLOADS,
     "schedule_feed": SCHEDULE_FEED,
     "gamelog_pages": GAMELOG_PAGES,
+    "schedule_pages": SCHEDULE_PAGES,
+    "stored_schedule": STORED_SCHEDULE,
 }
 
 # Injury feed document: {"timestamp", "injuries": [{"displayName", "injuries": [entry, ...]}]}.
