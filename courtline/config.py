@@ -99,6 +99,11 @@ FOREST_GRID = {
     "class_weight": [None, "balanced"],
 }
 FOREST_SEARCH_DRAWS = 50
+# Most labelled rows that forest settings are compared on, and that the chosen forest is fitted on.
+FOREST_SEARCH_ROWS = 1_000
+FOREST_FIT_ROWS = 20_000
+# Training rows per partition while models are fitted: small tables fit fastest in one task per pass.
+FIT_PARTITION_ROWS = 200_000
 MODEL_NAMES = ["Logistic Regression", "Random Forest"]
 RETRAIN_MIN_NEW_GAMES = 30
 LOGLOSS_EPS = 1e-15

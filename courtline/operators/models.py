@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline import config
+from courtline.operators.forest_search import search_aucs
 from courtline.operators.metrics import roc_auc
 
 FEATURES = config.FEATURES
@@ -88,7 +89,7 @@ def forest_pipeline(params: dict | None = None, seed: int = config.RANDOM_STATE)
         featuresCol="features_vec", labelCol=LABEL, seed=seed, numTrees=int(p["n_estimators"]),
         maxDepth=30 if p["max_depth"] is None else int(p["max_depth"]),
         minInstancesPerNode=int(p["min_samples_leaf"]), featureSubsetStrategy=_subset_strategy(p["max_features"]),
-        bootstrap=bool(p["bootstrap"]), maxBins=64)
+        bootstrap=bool(p["bootstrap"]), maxBins=64, maxMemoryInMB=512)
     if p.get("class_weight") == "balanced":
         rf = rf.setWeightCol("class_weight")
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features_vec", handleInvalid="keep"),
@@ -213,25 +214,27 @@ def forest_candidates(n_draws: int = config.FOREST_SEARCH_DRAWS, seed: int = con
     return out
 
 
+def sample_rows(rows: DataFrame, most: int) -> DataFrame:
+    """All of `rows`, or `most` of them picked by a hash of their values: the same ones on every run."""
+    return rows.orderBy(F.xxhash64(*rows.columns)).limit(most)
+
+
 def forest_random_search(folded: DataFrame, candidates: list[dict], folds: int = config.CV_FOLDS,
-                         threads: int = 4) -> tuple[list[dict], PipelineModel]:
-    """Fold AUC per candidate; the best mean (earliest candidate on a tie) is refitted on all rows."""
-    def one(job):
-        i, f = job
-        tr = folded.filter(F.col("fold") != f)
-        te = folded.filter(F.col("fold") == f)
-        return i, auc_of(fit_forest(tr, candidates[i], cache=False), te)
+                         search_rows: int = config.FOREST_SEARCH_ROWS,
+                         fit_rows: int = config.FOREST_FIT_ROWS) -> tuple[list[dict], PipelineModel]:
+    """Fold AUC per candidate; the best mean (earliest candidate on a tie) is refitted.
 
-    results = _parallel(one, list(itertools.product(range(len(candidates)), range(folds))), threads)
-    rows = []
-    for i, cand in enumerate(candidates):
-        aucs = np.array([a for j, a in results if j == i], dtype=float)
-        rows.append({"candidate": i, "params": json.dumps(cand), "cv_auc_mean": float(np.mean(aucs)),
-                     "cv_auc_std": float(np.std(aucs))})
+    Forests of up to 1,000 deep trees cost far more than they gain from further rows, so candidates are
+    compared on at most `search_rows` labelled rows and the best is refitted on at most `fit_rows`.
+    """
+    aucs = search_aucs(sample_rows(folded, search_rows), candidates, folds)
+    rows = [{"candidate": i, "params": json.dumps(c), "cv_auc_mean": float(np.mean(aucs[i])),
+             "cv_auc_std": float(np.std(aucs[i]))} for i, c in enumerate(candidates)]
     best = max(rows, key=lambda r: (r["cv_auc_mean"], -r["candidate"]))
     for r in rows:
         r["chosen"] = r is best
-    return rows, fit_forest(folded, candidates[best["candidate"]])
+    spread = sample_rows(folded, fit_rows).repartition(folded.sparkSession.sparkContext.defaultParallelism)
+    return rows, fit_forest(spread, candidates[best["candidate"]])
 
 
 def logistic_coefficients(model: PipelineModel) -> list[tuple[str, float]]:
@@ -253,7 +256,8 @@ def save_model(model: PipelineModel, name: str, path: str) -> None:
     spark.createDataFrame([(name,)], "model_name string").write.mode("overwrite").parquet(f"{path}/name")
 
 
-def load_model(path: str) -> tuple[PipelineModel, str]:
-    spark = SparkSession.getActiveSession()
+def load_model(path: str, spark: SparkSession | None = None) -> tuple[PipelineModel, str]:
+    """The stored model and its name, loaded by `spark` or else the active session."""
+    spark = spark or SparkSession.getActiveSession()
     name = spark.read.parquet(f"{path}/name").first()["model_name"]
-    return PipelineModel.load(f"{path}/model"), name
+    return PipelineModel.read().session(spark).load(f"{path}/model"), name

@@ -307,11 +307,6 @@ def feature_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----- splits, metrics and models ---------------------------------------------------------------
 
-# Forest candidates of the runnable comparison jobs: seeded draws from the cheapest corner of the
-# search grid (fewest trees, shallow depth), so a job run stays within minutes. The library default
-# is the full fifty-draw search over config.FOREST_GRID.
-JOB_FOREST_DRAWS = 3
-JOB_FOREST_GRID = {**config.FOREST_GRID, "n_estimators": [200], "max_depth": [4, 6, 8]}
 SPLIT_KEYS = ["league_id", "team", "game_date"]
 
 
@@ -357,8 +352,8 @@ def confusion_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _train(r: Run) -> DataFrame:
-    from courtline.operators.splits import cv_folds
-    return cv_folds(_split(r).filter(F.col("split") == "train"))
+    from courtline.plans.training import split_rows
+    return split_rows(r.features)[0]
 
 
 def standardize_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,7 +375,7 @@ def logistic_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def logistic_grid_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from courtline.operators.models import logistic_grid_search
     r = Run(spark, base_dir, "logistic_grid_search")
-    train = _train(r).persist()
+    train = _train(r)
     rows, _ = logistic_grid_search(train)
     train.unpersist()
     return spark.createDataFrame([(x["c"], x["cv_auc_mean"], x["cv_auc_std"], x["chosen"]) for x in rows],
@@ -391,7 +386,7 @@ def cross_validated_auc_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold AUCs of the default logistic regression (C = 1) on the training rows."""
     from courtline.operators.models import cross_validated_auc, fit_logistic
     r = Run(spark, base_dir, "cross_validated_auc")
-    train = _train(r).persist()
+    train = _train(r)
     rows = cross_validated_auc(train, fit_logistic)
     train.unpersist()
     return spark.createDataFrame([(x["fold"], x["n"], x["auc"]) for x in rows], "fold int, n bigint, auc double")
@@ -409,8 +404,8 @@ def forest_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def forest_random_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from courtline.operators.models import forest_candidates, forest_random_search
     r = Run(spark, base_dir, "forest_random_search")
-    train = _train(r).persist()
-    rows, _ = forest_random_search(train, forest_candidates(JOB_FOREST_DRAWS, grid=JOB_FOREST_GRID))
+    train = _train(r)
+    rows, _ = forest_random_search(train, forest_candidates())
     train.unpersist()
     return spark.createDataFrame([(x["candidate"], x["params"], x["cv_auc_mean"], x["cv_auc_std"], x["chosen"])
                                   for x in rows],
@@ -439,10 +434,8 @@ def score_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _compare(r: Run):
-    from courtline.operators.models import forest_candidates
     from courtline.plans.training import train_and_compare
-    table, model = train_and_compare(r.spark, r.features, r.ws.path("best_model"),
-                                     forest_candidates=forest_candidates(JOB_FOREST_DRAWS, grid=JOB_FOREST_GRID))
+    table, model = train_and_compare(r.spark, r.features, r.ws.path("best_model"))
     return r.ws.overwrite("model_comparison", table), model
 
 
@@ -458,15 +451,18 @@ def model_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_save_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scores of the saved best model before and after reloading it from storage."""
+    """Scores of the best model when it was saved and after a new session loaded it."""
     from courtline.operators.models import load_model, score_rows
+    from courtline.sources.sinks import Workspace
     r = Run(spark, base_dir, "model_save_load")
     _, model = _compare(r)
-    loaded, name = load_model(r.ws.path("best_model"))
-    a = score_rows(model, r.features, keep=SPLIT_KEYS).select(*SPLIT_KEYS, F.col("probability").alias("probability_saved"))
-    b = score_rows(loaded, r.features, keep=SPLIT_KEYS).select(*SPLIT_KEYS, F.col("probability").alias("probability_loaded"))
-    return a.join(b, on=SPLIT_KEYS).select(*SPLIT_KEYS, F.lit(name).alias("model_name"), "probability_saved",
-                                           "probability_loaded")
+    saved = r.ws.overwrite("scores_saved", score_rows(model, r.features, keep=SPLIT_KEYS))
+    later = Workspace(spark.newSession(), r.ws.root)
+    loaded, name = load_model(later.path("best_model"), later.spark)
+    later.overwrite("scores_loaded", score_rows(loaded, later.read("features"), keep=SPLIT_KEYS))
+    return (saved.withColumnRenamed("probability", "probability_saved")
+            .join(r.ws.read("scores_loaded").withColumnRenamed("probability", "probability_loaded"), on=SPLIT_KEYS)
+            .select(*SPLIT_KEYS, F.lit(name).alias("model_name"), "probability_saved", "probability_loaded"))
 
 
 def predict_upcoming_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -550,7 +546,7 @@ def table_overwrite_append_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def full_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from courtline.plans.workflows import full_build
-    return full_build(spark, base_dir, forest_candidates=_job_forest_candidates())
+    return full_build(spark, base_dir)
 
 
 def smart_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -571,7 +567,7 @@ def quick_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_only_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from courtline.plans.workflows import train_only
-    return train_only(spark, base_dir, forest_candidates=_job_forest_candidates())
+    return train_only(spark, base_dir)
 
 
 def league_cold_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -579,6 +575,14 @@ def league_cold_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return league_cold_backfill(spark, base_dir)
 
 
-def _job_forest_candidates() -> list[dict]:
-    from courtline.operators.models import forest_candidates
-    return forest_candidates(JOB_FOREST_DRAWS, grid=JOB_FOREST_GRID)
+def injury_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From when to when each player had which injury status, over all fetched reports."""
+    from courtline.operators.injury_history import injury_history
+    r = Run(spark, base_dir, "injury_history")
+    return injury_history(r.raw.injury_payloads, r.aliases)
+
+
+def season_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well a model of all earlier seasons predicts each season."""
+    from courtline.plans.training import season_backtest
+    return season_backtest(Run(spark, base_dir, "season_backtest").features)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.dates import parse_archive_date, parse_game_date
 from courtline.sources import schemas
 
 
@@ -47,34 +49,31 @@ class RawInputs:
         raise AttributeError(name)
 
 
-def csv_scan(spark: SparkSession, path: str, columns: dict[str, str] | None = None,
-             date_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Read a headed CSV table as text, optionally a column subset, casting leniently by name.
+#: Columns of a game log stored as CSV text that the feature build needs, with their types.
+STORED_LOG_COLUMNS = {"ingest_seq": "bigint", "league_id": "bigint", "Season": "int", "Team": "string", "Date": "date",
+                      "HomeAway": "string", "Opp": "string", "Tm": "string", "Opp_1": "string", "FGPct": "string"}
 
-    `columns` maps a header to a Spark SQL type; absent headers become typed nulls, so an optional
-    column that a file lacks still resolves. A path that does not exist gives an empty table.
+
+def csv_scan(spark: SparkSession, path: str, columns: dict[str, str] = STORED_LOG_COLUMNS) -> DataFrame:
+    """Read `columns` (header to Spark SQL type) of a headed CSV table, whatever their order in the file.
+
+    Text stays as stored, line breaks and outer spaces included; empty cells are null. Dates may have any
+    format that game logs use. Values that don't fit their type, and columns that the file lacks, are
+    null. A path that does not exist gives an empty table.
     """
-    cols = columns or {}
     try:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    except Exception as exc:  # a missing optional input is an empty table
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+        raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        if not cols:
-            return spark.createDataFrame([], "value string")
-        return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in cols.items()))
-    if not cols:
-        return raw
-    out = []
-    for c, t in cols.items():
-        if c in raw.columns:
-            e = F.col(f"`{c}`")
-            if c in date_columns:
-                from courtline.functions.dates import parse_game_date
-                e = parse_game_date(e)
-            elif t != "string":
-                e = e.try_cast(t)
-            out.append(e.alias(c))
-        else:
-            out.append(F.lit(None).cast(t).alias(c))
-    return raw.select(*out)
+        return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in columns.items()))
+
+    def cell(name: str, kind: str) -> Column:
+        if name not in raw.columns:
+            return F.lit(None).cast(kind)
+        text = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        if kind == "date":
+            return F.coalesce(parse_game_date(text), parse_archive_date(text))
+        return text if kind == "string" else text.try_cast(kind)
+
+    return raw.select(*[cell(name, kind).alias(name) for name, kind in columns.items()])
