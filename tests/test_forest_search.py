@@ -24,14 +24,14 @@ def test_a_tree_takes_the_purest_split_and_sorts_unseen_rows_into_its_leaves():
     label = (bins[:, 1] > 6).astype(int)
     seen = (np.arange(400) % 2).astype(int)
     for weights in [(1.0, 1.0), (0.7, 2.0)]:
-        votes = tree_votes(bins, label, seen, {**PARAMS, "max_depth": 1}, weights, np.random.default_rng(0))
+        votes = tree_votes(bins, label, np.stack([seen, 1 - seen]), {**PARAMS, "max_depth": 1}, weights, np.random.default_rng(0))
         assert (votes == label).all()
 
 
 def test_leaves_keep_their_least_number_of_rows():
     x = np.random.default_rng(3).normal(size=(100, 2))
     label = (x[:, 0] > 0).astype(int)
-    votes = tree_votes(binned(x), label, np.ones(100, int), {**PARAMS, "min_samples_leaf": 60}, (1.0, 1.0),
+    votes = tree_votes(binned(x), label, np.ones((1, 100), int), {**PARAMS, "min_samples_leaf": 60}, (1.0, 1.0),
                        np.random.default_rng(0))
     assert np.allclose(votes, label.mean())
 
