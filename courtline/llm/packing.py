@@ -1,7 +1,7 @@
 """Pack documents into fixed windows of tokens, each filled with lexically related texts.
 
-Documents are dealt out by their least word hash, so that texts with many words in common tend to
-meet. Every block of documents has its own shard of a BM25 inverted index over token ids. A seed
+Documents are dealt out and sorted by their least word hash, so that texts with many words in common
+tend to meet in a block, however many blocks there are. Every block of documents has its own shard of a BM25 inverted index over token ids. A seed
 document opens a window; the index returns its unused neighbours, best first, which fill the window.
 The one that does not fit is cut, and its rest is the next window's seed. So no window is padded.
 """
@@ -27,8 +27,6 @@ from courtline.llm.texts import blocks, byte_characters, pa_schema, text_or_empt
 #: The id that ends every document.
 END = 1
 K1, B = 1.2, 0.75
-#: A seed asks the index for its terms of most weight, so many at most.
-QUERY_TERMS = 24
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 500_000
 #: Marks that may end a word and are tokens apart from its letters.
@@ -85,17 +83,18 @@ class Index:
         norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
         self.weight = np.repeat(idf, df) * tf * (K1 + 1) / (tf + norm[self.doc])
         self.start, self.end = np.repeat(first, df), np.repeat(first + df, df)
-        # Postings by document, those of most weight first; terms of one document find no neighbour.
+        # Postings by document; terms of one document find no neighbour.
         shared = np.flatnonzero(np.repeat(df, df) > 1)
-        self.by_doc = shared[np.lexsort((-self.weight[shared], self.doc[shared]))]
+        self.by_doc = shared[np.argsort(self.doc[shared], kind="stable")]
         self.doc_start = np.searchsorted(self.doc[self.by_doc], np.arange(size + 1))
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a queried term with the seed, the most similar first."""
-        query = self.by_doc[self.doc_start[seed]:min(self.doc_start[seed] + QUERY_TERMS, self.doc_start[seed + 1])]
+        """Unused documents that share a term with the seed, the most similar first."""
+        query = self.by_doc[self.doc_start[seed]:self.doc_start[seed + 1]]
         if not len(query):
             return query
-        postings = np.concatenate([np.arange(self.start[p], self.end[p]) for p in query])
+        start, count = self.start[query], self.end[query] - self.start[query]
+        postings = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
         score = np.bincount(self.doc[postings], self.weight[postings], self.size)
         score[used] = 0
         found = np.flatnonzero(score)
@@ -175,4 +174,4 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, with_ids: boo
     text = text_or_empty(docs)
     least = F.array_min(F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text.cast("binary").alias("text"), least.alias("least"))
-    return rows.hint("rebalance", "least").select("doc_id", "text").mapInArrow(run, schema)
+    return rows.hint("rebalance", "least").sortWithinPartitions("least").select("doc_id", "text").mapInArrow(run, schema)
