@@ -83,6 +83,12 @@ class Index:
         norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
         self.weight = np.repeat(idf, df) * tf * (K1 + 1) / (tf + norm[self.doc])
         self.start, self.end = np.repeat(first, df), np.repeat(first + df, df)
+        # Terms that an eighth of the documents have get a row of all documents, which is quicker to add up.
+        often = df * 8 >= size
+        self.row = np.repeat(np.where(often, np.cumsum(often) - 1, -1), df)
+        self.rows = np.zeros((often.sum(), size), np.float32)
+        held = self.row >= 0
+        self.rows[self.row[held], self.doc[held]] = self.weight[held]
         # Postings by document; terms of one document find no neighbour.
         shared = np.flatnonzero(np.repeat(df, df) > 1)
         self.by_doc = shared[np.argsort(self.doc[shared], kind="stable")]
@@ -93,9 +99,13 @@ class Index:
         query = self.by_doc[self.doc_start[seed]:self.doc_start[seed + 1]]
         if not len(query):
             return query
+        row = self.row[query]
+        often, query = row[row >= 0], query[row < 0]
         start, count = self.start[query], self.end[query] - self.start[query]
         postings = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        score = np.bincount(self.doc[postings], self.weight[postings], self.size)
+        score = np.bincount(self.doc[postings], self.weight[postings], self.size).astype(float)
+        for n in often:
+            score += self.rows[n]
         score[used] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
