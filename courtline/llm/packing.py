@@ -66,7 +66,7 @@ class WordIds(dict):
 
 
 @lru_cache(2)
-def _word_ids(tokenizer: str) -> WordIds:
+def word_ids(tokenizer: str) -> WordIds:
     return WordIds(tokenizer)
 
 
@@ -160,7 +160,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, with_ids: boo
     end = np.array([END], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer)
+        words = word_ids(tokenizer)
         sequence = TaskContext.get().partitionId() << 36
         for block in blocks(batches):
             ids = [words.encode(t.decode()) + end for t in block.column("text").to_pylist()]

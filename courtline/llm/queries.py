@@ -5,12 +5,14 @@ Each takes a session and the folder that holds the tables as Parquet, and reads
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, language_id, language_model, packing, quality, repeated_passages, simhash_dedup, source_mix, syncmers, token_counts
+from courtline.llm import (best_fit, exact_dedup, language_id, language_model, packing, quality, repeated_passages, simhash_dedup,
+                           source_mix, syncmers, token_counts, vector_codes)
 from courtline.llm.texts import held_out
 
 
@@ -84,3 +86,19 @@ def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely a language model of four of five folds of the documents finds each of them."""
     return language_model.score_texts(read_table(spark, base_dir, "documents"), lambda doc_id: held_out(doc_id, 5, 1))
+
+
+def best_fit_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document lies in as few training sequences of 4096 tokens as best fit finds."""
+    docs = read_table(spark, base_dir, "documents")
+    return best_fit.pack_best_fit(docs, tokenizer_file("word_bpe_49k.json"), window=4096, with_ids=False)
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as eight codes of 16 values, with its error and that of its label."""
+    codes, books = vector_codes.learn_codes(read_table(spark, base_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(codes["label"].alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of"])).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
