@@ -35,3 +35,8 @@ def utc_date(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.to_date(F.coalesce(F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
                                 F.try_to_timestamp(c)))
+
+
+def season_of(day: Column | str) -> Column:
+    """The season a day belongs to: seasons begin in July and are named by the year they end in."""
+    return F.year(day) + (F.month(day) >= 7).cast("int")

@@ -116,13 +116,30 @@ def merge_sources(api_clean: DataFrame, archive_clean: DataFrame) -> DataFrame:
     """Union of current-season rows and the archive rows they do not cover, one row per team-game.
 
     An API row beats an archive row; among API rows the latest fetch, among archive rows the first
-    append. Both sides are deduplicated on their own before the union; because archive dates that
-    occur in the API source are removed first, the union is already unique per key.
+    append. On days that the API covers for a league, archive rows drop out, whatever their team. Both
+    sides are deduplicated on their own, then share one shuffle by league and day, which later steps that
+    look at a league's day can use as well.
     """
-    api = latest_api_rows(api_clean).withColumn("source", F.lit("api"))
-    arch = first_archive_rows(archive_anti_join(archive_clean, api_clean)).withColumn("source", F.lit("archive"))
     cols = GAMES_COLUMNS + ["source"]
-    return api.select(*cols).unionByName(arch.select(*cols))
+    api = latest_api_rows(api_clean).withColumn("source", F.lit("api"))
+    arch = first_archive_rows(archive_clean).withColumn("source", F.lit("archive"))
+    covered = F.min("source").over(Window.partitionBy("league_id", "game_date"))  # "api" sorts first
+    return api.select(*cols).unionByName(arch.select(*cols)).withColumn("_best", covered).filter("source = _best").drop("_best")
+
+
+def with_opponent_row(rows: DataFrame, columns: list[str], out: str) -> DataFrame:
+    """`rows` and a struct `out` of `columns` from the opponent's row of that league and day, null without one.
+
+    Every row is looked up under its team's name and asks under its opponent's, all within the league's
+    day, so no second copy of `rows` is computed. Rows that are already dealt out by league and day aren't
+    shuffled again. Team-games are unique.
+    """
+    sides = F.array(F.struct(F.lit(True).alias("asks"), F.col("opponent").alias("name")),
+                    F.struct(F.lit(False).alias("asks"), F.col("team").alias("name")))
+    both = rows.withColumn("_side", F.explode(sides)).withColumn("_name", F.col("_side.name"))
+    answer = F.max(F.when(~F.col("_side.asks"), F.struct(*columns)))
+    named = Window.partitionBy("league_id", "game_date", "_name")
+    return both.withColumn(out, answer.over(named)).filter("_side.asks").drop("_side", "_name")
 
 
 def backfill_opponent_points(games: DataFrame) -> DataFrame:
@@ -131,13 +148,10 @@ def backfill_opponent_points(games: DataFrame) -> DataFrame:
     The mirror of a row has the same league and date and its team is this row's opponent.
     Existing values are kept. One row per input row (keys are unique per team-game).
     """
-    mirror = games.select("league_id", "game_date", F.col("team").alias("opponent"),
-                          F.col("pts").alias("_mirror_pts"))
-    out = games.join(mirror, on=["league_id", "game_date", "opponent"], how="left")
-    opp = F.coalesce(F.col("opp_pts"), F.col("_mirror_pts"))
+    opp = F.coalesce(F.col("opp_pts"), F.col("_mirror.pts"))
     win = F.when(F.col("win").isNull() & F.col("pts").isNotNull() & opp.isNotNull(),
                  F.when(F.col("pts") > opp, 1).otherwise(0)).otherwise(F.col("win"))
-    return out.withColumn("opp_pts", opp).withColumn("win", win).drop("_mirror_pts").select(*games.columns)
+    return with_opponent_row(games, ["pts"], "_mirror").withColumns({"opp_pts": opp, "win": win}).select(*games.columns)
 
 
 def league_teams(games: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline import config
+from courtline.operators.cleaning import with_opponent_row
 
 
 def drop_warmup_rows(features: DataFrame) -> DataFrame:
@@ -16,16 +17,15 @@ def drop_warmup_rows(features: DataFrame) -> DataFrame:
 def matchup_differentials(state: DataFrame) -> DataFrame:
     """Own minus opponent value of each pre-game state column, from the opponent's row.
 
-    The mirror row has the same league and date and its team is this row's opponent; rows
-    without one are dropped (inner equi-join on three keys, no fan-out since team-games are
-    unique). A difference is null when either side is null. Mirror rows get opposite values.
+    The mirror row has the same league and date and its team is this row's opponent; rows without one are
+    dropped. A difference is null when either side is null. Mirror rows get opposite values. One shuffle
+    brings a league's day together, and the opponent is looked up there.
     """
-    mirror_cols = [F.col(s).alias(f"_m_{s}") for s in config.STATE_COLUMNS]
-    mirror = state.select("league_id", "game_date", F.col("team").alias("opponent"), *mirror_cols)
-    j = state.join(mirror, on=["league_id", "game_date", "opponent"], how="inner")
-    diffs = [(F.col(s) - F.col(f"_m_{s}")).cast("double").alias(d) for s, d in config.STATE_TO_DIFF]
+    by_day = state.repartition("league_id", "game_date")
+    found = with_opponent_row(by_day, config.STATE_COLUMNS, "_mirror").filter(F.col("_mirror").isNotNull())
+    diffs = [(F.col(s) - F.col(f"_mirror.{s}")).cast("double").alias(d) for s, d in config.STATE_TO_DIFF]
     keep = [c for c in state.columns if c not in config.STATE_COLUMNS]
-    return j.select(*keep, *diffs)
+    return found.select(*keep, *diffs)
 
 
 def roster_differential(matchups: DataFrame, ratios: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from courtline import config
 from courtline.operators.forest_search import search_aucs
 from courtline.operators.metrics import roc_auc
+from courtline.sources.sinks import Files
 
 FEATURES = config.FEATURES
 LABEL = config.TARGET
@@ -250,14 +252,28 @@ def forest_importances(model: PipelineModel) -> list[tuple[str, float]]:
 
 
 def save_model(model: PipelineModel, name: str, path: str) -> None:
-    """Store the model and its name side by side; saving again overwrites both."""
-    model.write().overwrite().save(f"{path}/model")
+    """Publish the model and its name together as the newest version under `path`.
+
+    The name is written last and completes the version, so readers get the old pair or the new one. Older
+    versions stay.
+    """
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(name,)], "model_name string").write.mode("overwrite").parquet(f"{path}/name")
+    version = f"{path}/v{time.time_ns()}"
+    model.write().save(f"{version}/model")
+    spark.createDataFrame([(name,)], "model_name string").write.parquet(f"{version}/name")
+
+
+def newest_model(path: str, spark: SparkSession) -> str | None:
+    """Folder of the newest complete version under `path`, if there is one."""
+    complete = Files(spark).matching(f"{path}/v*/name/_SUCCESS")
+    return max(complete).removesuffix("/name/_SUCCESS") if complete else None
 
 
 def load_model(path: str, spark: SparkSession | None = None) -> tuple[PipelineModel, str]:
-    """The stored model and its name, loaded by `spark` or else the active session."""
+    """The newest stored model and its name, loaded by `spark` or else the active session."""
     spark = spark or SparkSession.getActiveSession()
-    name = spark.read.parquet(f"{path}/name").first()["model_name"]
-    return PipelineModel.read().session(spark).load(f"{path}/model"), name
+    version = newest_model(path, spark)
+    if version is None:
+        raise FileNotFoundError(f"no model is stored under {path}")
+    name = spark.read.parquet(f"{version}/name").first()["model_name"]
+    return PipelineModel.read().session(spark).load(f"{version}/model"), name

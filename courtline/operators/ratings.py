@@ -38,6 +38,7 @@ def _make_fold(start: float, k: float, home: float, scale: float):
             op = b.column("opponent").to_pylist()
             hm = b.column("is_home").to_pylist()
             wn = b.column("win").to_pylist()
+            known = b.column("elo_post").to_pylist()
             n = len(lg)
             pre = [0.0] * n
             post = [0.0] * n
@@ -52,7 +53,7 @@ def _make_fold(start: float, k: float, home: float, scale: float):
                 h = home if hm[i] == 1 else -home
                 w = 0.5 if wn[i] is None else float(wn[i])
                 e = 1.0 / (1.0 + 10.0 ** ((ro - r - h) / scale))
-                r2 = r + k * (w - e)
+                r2 = r + k * (w - e) if known[i] is None else known[i]
                 ratings[tm[i]] = r2
                 pre[i] = r
                 post[i] = r2
@@ -71,11 +72,13 @@ def elo_rating(games: DataFrame, start: float = config.ELO_START, k: float = con
     Rows are processed per league in (game_date, team) order; every team starts at `start`; only
     the row's own team is updated: r' = r + k (w - E), E = 1 / (1 + 10^((r_opp - r - h) / scale)),
     h = +home_advantage at home and -home_advantage away, w = 0.5 for a missing result. A team seen
-    only as an opponent keeps the starting rating.
+    only as an opponent keeps the starting rating. Rows may carry a known `elo_post`, which then stands:
+    earlier games with their ratings let a league go on from there.
     """
+    known = F.col("elo_post") if "elo_post" in games.columns else F.lit(None)
     narrow = games.select(F.col("league_id").cast("long").alias("league_id"), "team", "game_date",
                           "opponent", F.col("is_home").cast("int").alias("is_home"),
-                          F.col("win").cast("int").alias("win"))
+                          F.col("win").cast("int").alias("win"), known.cast("double").alias("elo_post"))
     ordered = narrow.repartition("league_id").sortWithinPartitions("league_id", "game_date", "team")
     return ordered.mapInArrow(_make_fold(start, k, home_advantage, scale), ELO_SCHEMA)
 

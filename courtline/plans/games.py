@@ -12,12 +12,10 @@ def clean_games(api_games: DataFrame, archive: DataFrame, aliases: DataFrame) ->
     """Clean both sources, keep the archive only on dates the API does not cover, merge, and fill
     opponent points from the mirror row.
 
-    Plan: the API side is deduplicated with a grouped minimum of one ordering struct per (league,
-    team, date) and the archive side with a grouped min-by, so both collapse repeated rows in the
-    partial aggregate before the shuffle; the date anti-join and the mirror self-join are
-    equi-joins on (league_id, game_date[, team]), so no key is coarser than a league-day. The
-    mirror side is broadcast only when Spark's size estimate is under its broadcast threshold;
-    otherwise the self-join is a sort-merge join on the full key.
+    Plan: each source is read and cleaned once. The API side is deduplicated with a grouped minimum of one
+    ordering struct per (league, team, date) and the archive side with a grouped min-by, so both collapse
+    repeated rows in the partial aggregate before the shuffle. One more shuffle brings the rows of each
+    league's day together: archive rows of covered days drop out there, and opponents' points are looked up.
     """
     api = clean_api_games(api_games, aliases)
     arch = clean_archive_games(archive, aliases)

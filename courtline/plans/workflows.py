@@ -107,7 +107,7 @@ def _predict(r: Run, team_state: DataFrame, availability: DataFrame) -> DataFram
 
 
 def _has_model(ws: Workspace) -> bool:
-    return ws.has_files("best_model/name")
+    return models.newest_model(ws.path("best_model"), ws.spark) is not None
 
 
 def save_baseline_model(r: Run, features: DataFrame) -> None:

@@ -2,9 +2,10 @@
 
 Every stage table lives under a workspace root on shared storage. An overwrite writes a new
 version folder and readers pick the newest version whose `_SUCCESS` marker exists, so a reader
-either sees the previous table or the new one. A per-partition overwrite appends a new version of
-the partitions it touches and readers keep the newest version of each. Appends add files to one
-partitioned folder; Spark commits each append as a unit. Nothing here deletes files.
+either sees the previous table or the new one. A per-partition overwrite is a version folder that holds
+only the partitions it touches; readers list the folders and open the newest version of each partition.
+Appends add files to one partitioned folder; Spark commits each append as a unit. Nothing here deletes
+files.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{6})$")
-# Partition column holding the version of a partition written by `overwrite_partitions`.
+# Partition column above those of a table written by `overwrite_partitions`.
 STAGE_VERSION = "stage_version"
 
 
@@ -42,7 +43,7 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
-class _Fs:
+class Files:
     """Minimal file-system access through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession):
@@ -63,6 +64,11 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def matching(self, pattern: str) -> list[str]:
+        """Full paths that match a pattern with wildcards."""
+        p, fs = self._fs(pattern)
+        return [s.getPath().toString() for s in fs.globStatus(p) or []]
+
 
 class Workspace:
     """A set of named stage tables under one root folder."""
@@ -70,7 +76,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _Fs(spark)
+        self._fs = Files(spark)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Workspace":
@@ -91,10 +97,6 @@ class Workspace:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name)) or self._fs.exists(f"{self.path(name)}/data/_SUCCESS")
 
-    def has_files(self, name: str) -> bool:
-        """Whether a folder written directly by a Spark job (not a versioned table) is complete."""
-        return self._fs.exists(f"{self.path(name)}/_SUCCESS")
-
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace table `name` with the rows of `df` and return the table as stored."""
         versions = [int(m.group(1)) for d in self._fs.list_dirs(self.path(name))
@@ -116,21 +118,34 @@ class Workspace:
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace, for readers, only the partitions of table `name` that `df` has rows for.
 
-        The rows are appended as a new version of each of their partitions (a `stage_version`
-        folder below the partition folders); `read_partitions` returns the newest version of every
-        partition. Nothing is deleted, and readers see either the old or the new version of a
-        partition, never a half-written one.
+        The rows become a version folder of their own, which readers look at once it is complete.
+        Nothing is deleted. Rows are dealt out by partition first, so each has few files.
+        """
+        (df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+           .parquet(f"{self.path(name)}/data/{STAGE_VERSION}={time.time_ns()}"))
+
+    def newest_partitions(self, name: str, partition_by: list[str]) -> list[str]:
+        """Folders of the newest complete version of each partition."""
+        data = f"{self.path(name)}/data"
+        whole = {p.rsplit("/", 2)[1] for p in self._fs.matching(f"{data}/{STAGE_VERSION}=*/_SUCCESS")}
+        newest: dict[str, str] = {}
+        for path in sorted(self._fs.matching("/".join([data, f"{STAGE_VERSION}=*", *(f"{c}=*" for c in partition_by)]))):
+            version, partition = path.rsplit(f"/{name}/data/", 1)[1].split("/", 1)
+            if version in whole:
+                newest[partition] = path
+        return list(newest.values())
+
+    def read_partitions(self, name: str, partition_by: list[str], schema: StructType | str) -> DataFrame:
+        """The newest version of each partition of a table written by `overwrite_partitions`; older ones aren't read.
+
+        `schema` has all columns, partition columns too. A table that was never written is empty.
         """
-        version = time.time_ns()
-        (df.withColumn(STAGE_VERSION, F.lit(version)).write.mode("append")
-           .partitionBy(*partition_by, STAGE_VERSION).parquet(f"{self.path(name)}/data"))
-
-    def read_partitions(self, name: str, partition_by: list[str]) -> DataFrame:
-        """Rows of the newest version of each partition of a table written by `overwrite_partitions`."""
-        t = self.spark.read.parquet(f"{self.path(name)}/data")
-        newest = t.groupBy(*partition_by).agg(F.max(STAGE_VERSION).alias(STAGE_VERSION))
-        cols = [c for c in t.columns if c != STAGE_VERSION]
-        return t.join(newest, on=[*partition_by, STAGE_VERSION], how="left_semi").select(*cols)
+        paths = self.newest_partitions(name, partition_by)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        columns = self.spark.createDataFrame([], schema).columns
+        return (self.spark.read.schema(schema).option("basePath", f"{self.path(name)}/data").parquet(*paths)
+                .select(*columns))
 
     def read(self, name: str) -> DataFrame:
         versions = self._versions(name)

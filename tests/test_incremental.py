@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from courtline.operators.incremental import archive_additions, incremental_merge, retrain_decision
 from courtline.plans.workflows import archive_of, archive_page_load, write_archive_by_season
 from courtline.sources.readers import read_raw
-from courtline.sources.sinks import Workspace
+from courtline.sources.sinks import STAGE_VERSION, Workspace
 
 API_COLS = "GAME_ID string, league_id bigint, Team string, GAME_DATE string, MATCHUP string, WL string, " \
            "PTS double, fetched_at timestamp"
@@ -96,6 +96,16 @@ def test_partition_overwrite_replaces_only_touched_leagues(spark):
     first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "league_id long, v string")
     ws.overwrite_partitions("t", first, ["league_id"])
     ws.overwrite_partitions("t", spark.createDataFrame([(1, "z")], "league_id long, v string"), ["league_id"])
-    got = sorted((r["league_id"], r["v"]) for r in ws.read_partitions("t", ["league_id"]).collect())
+    got = sorted((r["league_id"], r["v"]) for r in ws.read_partitions("t", ["league_id"], "v string, league_id long").collect())
     assert got == [(1, "z"), (2, "c")]
-    assert ws.read_partitions("t", ["league_id"]).columns == ["v", "league_id"]
+    folders = ws.newest_partitions("t", ["league_id"])
+    assert len(folders) == 2 and len({f.split("/")[-2] for f in folders}) == 2  # one version of each league is read
+    assert ws.read_partitions("never", ["league_id"], "v string, league_id long").isEmpty()
+
+
+def test_unfinished_partitions_are_not_read(spark):
+    ws = Workspace.fresh(spark, "test-unfinished")
+    ws.overwrite_partitions("t", spark.createDataFrame([(1, "a")], "league_id long, v string"), ["league_id"])
+    half = ws.path("t") + f"/data/{STAGE_VERSION}=9999999999999999999/league_id=1"  # as a writer leaves it midway
+    spark.createDataFrame([("half",)], "v string").write.parquet(half)
+    assert [r.v for r in ws.read_partitions("t", ["league_id"], "v string, league_id long").collect()] == ["a"]

@@ -83,3 +83,16 @@ def test_saved_model_scores_like_the_original(spark, tmp_path):
     a = [r["probability"] for r in score_rows(model, df, keep=["win"]).collect()]
     b = [r["probability"] for r in score_rows(back, df, keep=["win"]).collect()]
     assert np.allclose(a, b)
+
+
+def test_a_reader_during_a_save_gets_the_old_pair(spark, tmp_path):
+    x, y = _rows(60, seed=5)
+    path = str(tmp_path / "best")
+    old, new = (fit_logistic(_frame(spark, x, y), c=c) for c in (1.0, 0.01))
+    save_model(old, "old", path)
+    new.write().save(f"{path}/v9999999999999999999/model")  # a save that has not written its name yet
+    model, name = load_model(path)
+    assert name == "old" and logistic_coefficients(model) == logistic_coefficients(old)
+    save_model(new, "new", path)
+    model, name = load_model(path)
+    assert name == "new" and logistic_coefficients(model) == logistic_coefficients(new)

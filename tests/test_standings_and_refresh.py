@@ -6,6 +6,7 @@ from courtline.operators.incremental import retrain_decision
 from courtline.operators.standings import season_standings
 from courtline.sources.html import html_schedule_extract
 from courtline.sources.schemas import RAW_TABLES
+from courtline.sources.sinks import Workspace
 from courtline.streaming.ingest import stream_game_ingest
 
 
@@ -22,13 +23,13 @@ def test_standings_share_ranks_and_split_seasons_in_july(spark):
 
 def test_a_game_first_fetched_very_late_is_stored_once(spark, tmp_path):
     schema = RAW_TABLES["api_gamelogs"]
-    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    landing, ws = str(tmp_path / "landing"), Workspace(spark, str(tmp_path / "store"))
 
     def land(*games):
         rows = [{"GAME_ID": g, "league_id": 1, "Team": "AAA", "GAME_DATE": d} for g, d in games]
         full = [tuple(r.get(f.name) for f in schema) for r in rows]
         spark.createDataFrame(full, schema).write.mode("append").parquet(landing)
-        return stream_game_ingest(spark, landing, table, checkpoint)
+        return stream_game_ingest(spark, landing, ws)
 
     land(("new", "2026-02-01"))
     land(("old", "2025-07-01"), ("new", "2026-02-01"))
