@@ -56,8 +56,6 @@ STATUS_FACTORS = {
     "game time decision": 0.6,
     "day-to-day": 0.75,
     "probable": 0.9,
-    "active": 1.0,
-    "not injury related": 1.0,
 }
 # A feed entry is available when its factor is above this; games-played factors use the second.
 FEED_AVAILABLE_ABOVE = 0.5
@@ -102,6 +100,8 @@ FOREST_SEARCH_DRAWS = 50
 # Most labelled rows that forest settings are compared on, and that the chosen forest is fitted on.
 FOREST_SEARCH_ROWS = 1_000
 FOREST_FIT_ROWS = 20_000
+# Share of its trees that each forest setting is compared with.
+FOREST_SEARCH_TREE_SHARE = 0.1
 # Training rows per partition while models are fitted: small tables fit fastest in one task per pass.
 FIT_PARTITION_ROWS = 200_000
 MODEL_NAMES = ["Logistic Regression", "Random Forest"]

@@ -16,13 +16,14 @@ from contextlib import contextmanager
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline import config
-from courtline.operators.forest_search import search_aucs
 from courtline.operators.metrics import roc_auc
 from courtline.sources.sinks import Files
 
@@ -222,21 +223,38 @@ def sample_rows(rows: DataFrame, most: int) -> DataFrame:
 
 
 def forest_random_search(folded: DataFrame, candidates: list[dict], folds: int = config.CV_FOLDS,
-                         search_rows: int = config.FOREST_SEARCH_ROWS,
-                         fit_rows: int = config.FOREST_FIT_ROWS) -> tuple[list[dict], PipelineModel]:
-    """Fold AUC per candidate; the best mean (earliest candidate on a tie) is refitted.
+                         search_rows: int = config.FOREST_SEARCH_ROWS, fit_rows: int = config.FOREST_FIT_ROWS,
+                         tree_share: float = config.FOREST_SEARCH_TREE_SHARE, threads: int = 8) -> tuple[list[dict], PipelineModel]:
+    """Fold AUC per candidate; the best mean (earliest candidate on a tie) is refitted with all its trees.
 
     Forests of up to 1,000 deep trees cost far more than they gain from further rows, so candidates are
-    compared on at most `search_rows` labelled rows and the best is refitted on at most `fit_rows`.
+    compared on at most `search_rows` labelled rows and the best is refitted on at most `fit_rows`. Further
+    trees steady a forest's votes but hardly move its AUC: each candidate is compared with `tree_share` of
+    its trees. `folded` has the fold of each row in `fold`.
     """
-    aucs = search_aucs(sample_rows(folded, search_rows), candidates, folds)
-    rows = [{"candidate": i, "params": json.dumps(c), "cv_auc_mean": float(np.mean(aucs[i])),
-             "cv_auc_std": float(np.std(aucs[i]))} for i, c in enumerate(candidates)]
-    best = max(rows, key=lambda r: (r["cv_auc_mean"], -r["candidate"]))
-    for r in rows:
+    sample = with_class_weights(sample_rows(folded, search_rows).withColumn(LABEL, F.col(LABEL).cast("double")))
+    assembler, forest = forest_pipeline().getStages()
+    rows = assembler.transform(sample.withColumn("no_weight", F.lit(1.0))).select(
+        "features_vec", LABEL, "class_weight", "no_weight", "fold").coalesce(1).persist()
+    settings = []
+    for c in candidates:
+        few = {**c, "n_estimators": max(1, round(c["n_estimators"] * tree_share))}
+        chosen = forest_pipeline(few).getStages()[1].extractParamMap()
+        weight = "class_weight" if c["class_weight"] else "no_weight"
+        settings.append({forest.getParam(p.name): v for p, v in chosen.items()} | {forest.weightCol: weight})
+    search = CrossValidator(estimator=forest, estimatorParamMaps=settings, numFolds=folds, foldCol="fold", parallelism=threads,
+                            evaluator=BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC", numBins=0))
+    try:
+        found = search.fit(rows)
+    finally:
+        rows.unpersist()
+    results = [{"candidate": i, "params": json.dumps(c), "cv_auc_mean": float(mean), "cv_auc_std": float(std)}
+               for i, (c, mean, std) in enumerate(zip(candidates, found.avgMetrics, found.stdMetrics))]
+    best = max(results, key=lambda r: (r["cv_auc_mean"], -r["candidate"]))
+    for r in results:
         r["chosen"] = r is best
     spread = sample_rows(folded, fit_rows).repartition(folded.sparkSession.sparkContext.defaultParallelism)
-    return rows, fit_forest(spread, candidates[best["candidate"]])
+    return results, fit_forest(spread, candidates[best["candidate"]])
 
 
 def logistic_coefficients(model: PipelineModel) -> list[tuple[str, float]]:

@@ -1,5 +1,5 @@
 -- The stored current-season log after applying the batch fetched since the cutoff:
--- stored rows unchanged plus the earliest fetch of each new team-game dated after the stored mark.
+-- stored rows unchanged plus the earliest fetch of each new team-game dated after its league's stored mark.
 WITH stored AS (
   SELECT * FROM api_gamelogs WHERE fetched_at < TIMESTAMP '2026-01-15 00:00:00'
 ), batch AS (
@@ -8,12 +8,12 @@ WITH stored AS (
              try_strptime(GAME_DATE, '%m/%d/%Y %H:%M:%S'))::DATE AS gd
   FROM api_gamelogs WHERE fetched_at >= TIMESTAMP '2026-01-15 00:00:00'
 ), mark AS (
-  SELECT max(coalesce(try_strptime(GAME_DATE, '%Y-%m-%d'), try_strptime(GAME_DATE, '%b %d, %Y'),
+  SELECT league_id, max(coalesce(try_strptime(GAME_DATE, '%Y-%m-%d'), try_strptime(GAME_DATE, '%b %d, %Y'),
                       try_strptime(GAME_DATE, '%m/%d/%Y %H:%M:%S'))::DATE) AS last_date
-  FROM stored
+  FROM stored GROUP BY league_id
 ), fresh AS (
-  SELECT b.* FROM batch b, mark m
-  WHERE b.gd IS NOT NULL AND (m.last_date IS NULL OR b.gd > m.last_date)
+  SELECT b.* FROM batch b LEFT JOIN mark m USING (league_id)
+  WHERE (m.last_date IS NULL OR b.gd > m.last_date)
     AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.league_id = b.league_id AND trim(s.Team) = trim(b.Team)
                     AND s.GAME_ID = b.GAME_ID)
 ), firsts AS (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courtline import config
 from courtline.operators import models
-from courtline.operators.incremental import (archive_additions, failed_pages, incremental_merge,
+from courtline.operators.incremental import (archive_additions, changed_pages, failed_pages, incremental_merge,
                                              missing_partitions, retrain_decision, with_ingest_seq)
 from courtline.operators.schedule import merge_schedules
 from courtline.plans.context import Run
@@ -47,9 +47,9 @@ def split_by_fetch(api_log: DataFrame, cutoff: str = config.DEFAULT_INCREMENTAL_
     return api_log.filter(F.col("fetched_at") < t), api_log.filter(F.col("fetched_at") >= t)
 
 
-def merge_new_games(ws: Workspace, stored: DataFrame, batch: DataFrame, per_league: bool = False) -> DataFrame:
+def merge_new_games(ws: Workspace, stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Apply a fetched batch to the stored log and rewrite the stored log (`api_gamelogs`)."""
-    return ws.overwrite("api_gamelogs", incremental_merge(stored, batch, per_league))
+    return ws.overwrite("api_gamelogs", incremental_merge(stored, batch))
 
 
 # ----- the archive: the given table plus season-partitioned appends of loaded pages ------------
@@ -68,15 +68,21 @@ def archive_of(ws: Workspace, base: DataFrame) -> DataFrame:
 def archive_page_load(ws: Workspace, base_archive: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse game-log pages and append their new rows to the archive, partitioned by season.
 
+    Pages that this workspace has loaded before are not parsed again unless their text has changed.
     Returns the rows added (as stored) and the pages that yielded no row (also written, as
     `failed_pages`). Loading the same pages again adds no rows.
     """
     existing = archive_of(ws, base_archive)
-    parsed = ws.overwrite("parsed_pages", html_gamelog_extract(pages))
+    fresh = ws.overwrite("pages_to_load", changed_pages(pages, ws.read("loaded_pages") if ws.exists("loaded_pages") else None))
+    parsed = ws.overwrite("parsed_pages", html_gamelog_extract(fresh.drop("digest")))
     added = with_ingest_seq(archive_additions(existing, parsed), existing)
     added = ws.overwrite("archive_batch", added.select(*base_archive.columns))
     ws.append(ARCHIVE_APPENDS, added, partition_by=["Season"])
-    failed = ws.overwrite("failed_pages", failed_pages(pages, parsed))
+    failed = failed_pages(fresh, parsed)
+    if ws.exists("failed_pages"):
+        failed = failed.unionByName(ws.read("failed_pages").join(fresh, "page_id", "left_anti"))
+    failed = ws.overwrite("failed_pages", failed)
+    ws.append("loaded_pages", fresh.select("page_id", "digest"))
     return added, failed
 
 
@@ -179,8 +185,8 @@ def train_only(spark: SparkSession, base_dir: str, ws: Workspace | None = None,
 def league_cold_backfill(spark: SparkSession, base_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Load archive pages for missing team-seasons, then rebuild games of the touched leagues only.
 
-    Every page is parsed, but only rows whose (team, season, date) is not stored yet are
-    appended, so pages of complete team-seasons add nothing. Games are replaced per league (a new
+    Every page that is new or changed is parsed, but only rows whose (team, season, date) is not stored yet
+    are appended, so pages of complete team-seasons add nothing. Games are replaced per league (a new
     version of each touched league's partition), so other leagues' rows are never rewritten.
     Returns the team-seasons still missing afterwards.
     """

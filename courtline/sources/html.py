@@ -2,33 +2,50 @@
 
 The pages are machine-generated and their tables are not nested, so regular expressions suffice:
 comments are stripped, tables, rows and cells are cut out with `regexp_extract_all`, tags are
-removed and common entities decoded. Header names become map keys, so each data row is a map
+removed and entities decoded. Header names become map keys, so each data row is a map
 from column name to cell text. A truncated page still yields its complete rows.
 """
 
 from __future__ import annotations
 
+from html import unescape
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_archive_date
 from courtline.sources.readers import spread
 
-# Common character entities and their text.
-ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&#x27;", "'"),
-            ("&amp;", "&")]
+# Character entities by name, and the numbers 128 to 159, which pages use for the characters of Windows-1252.
+ENTITIES = {**{name: chr(code) for name, code in name2codepoint.items()}, "apos": "'",
+            **{f"#{n}": unescape(f"&#{n};") for n in range(128, 160)}}
 # Header spellings renamed to column-safe names.
 HEADER_RENAMES = [("FG%", "FGPct"), ("3P%", "FG3Pct"), ("FT%", "FTPct")]
 ARCHIVE_COLUMNS = ["Date", "HomeAway", "Opp", "Tm", "Opp_1", "FGPct", "FG3Pct", "FTPct", "TRB", "AST", "STL",
                    "BLK", "TOV"]
 
 
+def _entity_text(token: Column) -> Column:
+    """The character that an entity such as `&eacute;`, `&#233;` or `&#xE9;` stands for; other text as it is."""
+    hexadecimal, decimal = (F.regexp_extract(token, p, 1) for p in (r"^&#[xX]([0-9A-Fa-f]{1,6});$", r"^&#0*([0-9]{1,7});$"))
+    number = F.when(hexadecimal != "", F.conv(hexadecimal, 16, 10)).when(decimal != "", decimal).cast("bigint")
+    character = F.when(number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF),
+                       F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
+    names = F.str_to_map(F.lit("\n".join(f"{k}\t{v}" for k, v in ENTITIES.items())), F.lit("\n"), F.lit("\t"))
+    name = F.coalesce(F.concat(F.lit("#"), number.cast("string")), F.regexp_extract(token, r"^&(\w+);$", 1))
+    return F.coalesce(F.try_element_at(names, name), character, token)
+
+
+def decoded(text: Column) -> Column:
+    """Text with its entities decoded once: `&amp;lt;` becomes `&lt;`."""
+    tokens = F.regexp_extract_all(text, F.lit(r"(&#?\w+;|[^&]+|&)"), F.lit(1))
+    return F.when(text.contains("&"), F.array_join(F.transform(tokens, _entity_text), "")).otherwise(text)
+
+
 def cell_text(c: Column) -> Column:
     """Tags removed, entities decoded, runs of white space made one space, trimmed."""
-    t = F.regexp_replace(c, r"<[^>]*>", "")
-    for ent, txt in ENTITIES:
-        t = F.replace(t, F.lit(ent), F.lit(txt))
-    return F.trim(F.regexp_replace(t, r"\s+", " "))
+    return F.trim(F.regexp_replace(decoded(F.regexp_replace(c, r"<[^>]*>", "")), r"(?U)\s+", " "))
 
 
 def _cells(row: Column, tag: str = "t[dh]") -> Column:

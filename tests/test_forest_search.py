@@ -1,50 +1,14 @@
-"""The forest search on built rows: splits and AUC against plain counting, and a search that finds the better setting."""
+"""The forest search on built rows: it finds the better setting and draws from the whole grid."""
 
 import numpy as np
 
 from courtline import config
-from courtline.operators.forest_search import area_under_roc, binned, fold_auc, tree_votes
 from courtline.operators.models import forest_candidates, forest_random_search
 
 PARAMS = {"n_estimators": 20, "max_depth": 3, "min_samples_leaf": 1, "max_features": 1.0, "bootstrap": True,
           "class_weight": None}
 
 
-def test_area_counts_pairs_in_order_with_ties_half():
-    rng = np.random.default_rng(1)
-    label, score = rng.integers(0, 2, 60), rng.integers(0, 8, 60) / 8
-    pairs = [(a > b) + (a == b) / 2 for a in score[label == 1] for b in score[label == 0]]
-    assert np.isclose(area_under_roc(label, score), np.mean(pairs))
-    assert np.isnan(area_under_roc(np.ones(3, int), np.arange(3)))
-
-
-def test_a_tree_takes_the_purest_split_and_sorts_unseen_rows_into_its_leaves():
-    x = np.random.default_rng(2).normal(size=(400, 3))
-    bins = binned(x)
-    label = (bins[:, 1] > 6).astype(int)
-    seen = (np.arange(400) % 2).astype(int)
-    for weights in [(1.0, 1.0), (0.7, 2.0)]:
-        votes = tree_votes(bins, label, np.stack([seen, 1 - seen]), {**PARAMS, "max_depth": 1}, weights, np.random.default_rng(0))
-        assert (votes == label).all()
-
-
-def test_leaves_keep_their_least_number_of_rows():
-    x = np.random.default_rng(3).normal(size=(100, 2))
-    label = (x[:, 0] > 0).astype(int)
-    votes = tree_votes(binned(x), label, np.ones((1, 100), int), {**PARAMS, "min_samples_leaf": 60}, (1.0, 1.0),
-                       np.random.default_rng(0))
-    assert np.allclose(votes, label.mean())
-
-
-def test_held_out_labels_do_not_reach_the_forest():
-    x = np.random.default_rng(4).normal(size=(300, 4))
-    label = np.random.default_rng(5).integers(0, 2, 300)
-    held = np.arange(300) < 100
-    flipped = np.where(held, 1 - label, label)
-    a, b = (fold_auc(binned(x), y, held, PARAMS, seed=1) for y in (label, flipped))
-    assert np.isclose(a, 1 - b)
-
-
 def test_search_prefers_the_setting_that_can_learn(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, len(config.FEATURES)))

@@ -28,14 +28,23 @@ def test_incremental_merge_keeps_stored_rows_and_first_new_fetch(spark):
         ("g2", 1, "AAA", "2026-01-12", "AAA @ BBB", "L", 97.0, _ts("2026-01-30 08:00:00")),      # later fix
         ("g3", 1, "AAA", "TBD", "AAA vs. BBB", None, None, _ts("2026-01-14 08:00:00")),           # junk date
         ("g4", 2, "CCC", "JAN 14, 2026", "CCC vs. DDD", "W", 88.0, _ts("2026-01-15 08:00:00")),
+        ("g5", 2, "CCC", "TBD", "CCC vs. DDD", None, None, _ts("2026-01-15 08:00:00")),  # its league has no mark
     ], API_COLS)
     out = incremental_merge(stored, batch)
     got = sorted((r.GAME_ID, r.league_id, r.Team, r.PTS) for r in out.collect())
-    assert got == [("g1", 1, "AAA", 100.0), ("g1", 1, "BBB", 90.0), ("g2", 1, "AAA", 95.0), ("g4", 2, "CCC", 88.0)]
+    assert got == [("g1", 1, "AAA", 100.0), ("g1", 1, "BBB", 90.0), ("g2", 1, "AAA", 95.0), ("g4", 2, "CCC", 88.0),
+                   ("g5", 2, "CCC", None)]
     again = incremental_merge(out, batch)
     assert again.exceptAll(out).count() == 0 and out.exceptAll(again).count() == 0
 
 
+def test_a_lagging_league_keeps_its_new_games(spark):
+    row = lambda game, league, day: (game, league, "AAA", day, "AAA vs. BBB", "W", 90.0, _ts("2026-01-20 08:00:00"))
+    stored = spark.createDataFrame([row("a", 1, "2026-01-10"), row("b", 2, "2025-12-01")], API_COLS)
+    batch = spark.createDataFrame([row("c", 1, "2026-01-05"), row("d", 2, "2026-01-05"), row("e", 2, "TBD")], API_COLS)
+    assert sorted(r.GAME_ID for r in incremental_merge(stored, batch).collect()) == ["a", "b", "d"]
+
+
 def test_retrain_decision_counts_new_games_per_league(spark):
     before = spark.createDataFrame([(1,)] * 10 + [(2,)] * 4, "league_id bigint")
     after = spark.createDataFrame([(1,)] * 70 + [(2,)] * 3 + [(3,)] * 2, "league_id bigint")
@@ -70,8 +79,13 @@ def test_page_load_twice_adds_nothing(spark, sf0001):
     pages = read_raw(spark, sf0001, "gamelog_pages")
     added, failed = archive_page_load(ws, base, pages)
     n = added.count()
-    again, _ = archive_page_load(ws, base, pages)
-    assert again.count() == 0
+    again, still_failed = archive_page_load(ws, base, pages)
+    assert again.count() == 0 and ws.read("pages_to_load").count() == 0  # no page is parsed again
+    assert sorted(still_failed.collect()) == sorted(failed.collect())
+    one = pages.agg(F.min("page_id")).first()[0]
+    changed = pages.withColumn("html", F.when(F.col("page_id") == one, F.concat("html", F.lit(" "))).otherwise(F.col("html")))
+    archive_page_load(ws, base, changed)
+    assert [r.page_id for r in ws.read("pages_to_load").collect()] == [one]
     assert archive_of(ws, base).count() == base.count() + n
     assert failed.join(added.select(F.col("league_id")).distinct(), "league_id", "left_semi").count() >= 0
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtline import config
 from courtline.operators.schedule import latest_team_state, merge_schedules, schedule_back_to_back
 from courtline.sources.api import api_schedule_ingest
-from courtline.sources.html import html_gamelog_extract, html_schedule_extract
+from courtline.sources.html import cell_text, html_gamelog_extract, html_schedule_extract
 
 HEAD = ["Rk", "G", "Date", "", "Opp", "W/L", "Tm", "Opp", "FG", "FG%", "3P%", "FT%", "TRB", "AST", "STL", "BLK",
         "TOV"]
@@ -122,3 +122,11 @@ def test_latest_state_takes_each_columns_last_non_null(spark):
     assert got["AAA"]["form"] == 1.0 and got["AAA"]["elo"] == 2.0 and got["AAA"]["roll_pts"] == 2.0
     assert got["BBB"]["elo"] is None
     assert latest_team_state(spark.createDataFrame(rows, schema)).filter(F.col("team") == "AAA").count() == 1
+
+
+def test_entities_become_text(spark):
+    cells = {"Jos&#233; &amp; Andr&eacute;": "José & André", "1&ndash;2": "1–2", "&#x1F3C0;&#xe9;": "🏀é", "a&nbsp;&#160; b": "a b",
+             "&amp;lt;b&amp;gt;": "&lt;b&gt;", "R&D; &unknown; & &#0; &#99999999;": "R&D; &unknown; & &#0; &#99999999;",
+             "&lt;i&gt; &quot;&apos;": "<i> \"'", "5&#150;6": "5–6", "": ""}
+    table = spark.createDataFrame([(k,) for k in cells], "c string").select("c", cell_text(F.col("c")).alias("t"))
+    assert {r.c: r.t for r in table.collect()} == cells
