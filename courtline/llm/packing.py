@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from unicodedata import is_normalized
 from zlib import crc32
 
@@ -29,6 +30,8 @@ END = 1
 K1, B = 1.2, 0.75
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Neighbours of a seed that are put in order at first.
+AT_ONCE = 16
 #: Marks that may end a word and are tokens apart from its letters.
 MARKS = ".,;:!?#$%&*|"
 #: Characters that Python splits words at but the tokenizer does not.
@@ -94,11 +97,12 @@ class Index:
         self.by_doc = shared[np.argsort(self.doc[shared], kind="stable")]
         self.doc_start = np.searchsorted(self.doc[self.by_doc], np.arange(size + 1))
 
-    def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a term with the seed, the most similar first."""
+    def neighbours(self, seed: int, used: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a term with the seed, the most similar first.
+
+        A window takes few of them, so only as many are put in order as are asked for.
+        """
         query = self.by_doc[self.doc_start[seed]:self.doc_start[seed + 1]]
-        if not len(query):
-            return query
         row = self.row[query]
         often, query = row[row >= 0], query[row < 0]
         start, count = self.start[query], self.end[query] - self.start[query]
@@ -107,29 +111,37 @@ class Index:
         for n in often:
             score += self.rows[n]
         score[used] = 0
-        found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
+        found, most = np.flatnonzero(score), AT_ONCE
+        while len(found):
+            near, found = found, found[:0]
+            if len(near) > 2 * most:
+                of = score[near]
+                least = np.partition(of, len(of) - most)[len(of) - most]
+                near, found, most = near[of >= least], near[of < least], 4 * most
+            yield from near[np.argsort(-score[near], kind="stable")].tolist()
 
 
 def packing_order(ids: np.ndarray, lengths: np.ndarray, window: int) -> list[int]:
     """The order in which documents fill windows, each window with neighbours of its seed."""
     index, used = Index(ids, lengths), np.zeros(len(lengths), bool)
     order: list[int] = []
+    sizes = lengths.tolist()
     position = following = 0
     seed = None
-    while len(order) < len(lengths):
-        near = index.neighbours(seed, used) if seed is not None else ()
-        if not len(near):
+    while len(order) < len(sizes):
+        near = index.neighbours(seed, used) if seed is not None else iter(())
+        first = next(near, None)
+        if first is None:
             while used[following]:
                 following += 1
-            near = [following]
-        for doc in near:
+            first = following
+        for doc in chain([first], near):
             used[doc] = True
-            order.append(int(doc))
+            order.append(doc)
             opened = position % window == 0
-            before, position = position, position + int(lengths[doc])
+            before, position = position, position + sizes[doc]
             if opened or before // window != position // window:
-                seed = int(doc) if position % window else None
+                seed = doc if position % window else None
                 break
     return order
 
