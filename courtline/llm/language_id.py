@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.texts import map_texts
@@ -24,6 +24,8 @@ MOST_LANGUAGES = 1000
 #: Characters whose n-grams are counted at once.
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
+#: Labelled texts, about, that show how near texts in a known language come to its profile.
+SHOWN_TEXTS = 2000
 
 
 @lru_cache(1)
@@ -125,16 +127,48 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], length: int = PROF
                      docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], least_score: float = 0.02) -> DataFrame:
-    """The rows of `docs` whose text is in a known language, with all columns unchanged.
-
-    Rejected are texts without letters and those that share next to no n-gram with any language.
-    """
+def _nearness(profiles: dict[str, list[int]], text: Column) -> Column:
+    """The score of a text, -1 if it has no letter or no language is known."""
     classifier = Classifier(profiles)
 
-    def passes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             found = [classifier.predict((t or "").encode()) for t in texts]
-            yield pd.Series([lang != UNKNOWN and score >= least_score for lang, score in found], dtype=bool)
+            yield pd.Series([-1.0 if lang == UNKNOWN else score for lang, score in found], dtype=float)
+
+    return F.pandas_udf(score, "double")(text)
+
+
+def least_known_scores(docs: DataFrame, profiles: dict[str, list[int]], texts: int = SHOWN_TEXTS) -> dict[int, float]:
+    """Scores that texts in a known language reach, by the binary digits of their length in characters.
+
+    Short texts are less like a profile than long ones. Each is nine tenths of the least score among about
+    `texts` labelled texts, chosen by a hash of their content.
+    """
+    known = docs.filter(docs["lang"].isNotNull() & docs["text"].isNotNull())
+    every = known.count() // texts + 1
+    shown = known.filter(F.pmod(F.xxhash64(known["text"]), F.lit(every)) == 0).select(
+        _digits(known["text"]).alias("digits"), _nearness(profiles, known["text"]).alias("score"))
+    return {r["digits"]: 0.9 * r["least"] for r in shown.filter("score >= 0").groupBy("digits").agg(F.min("score").alias("least")).collect()}
 
-    return docs.filter(F.pandas_udf(passes, "boolean")(docs["text"]))
+
+#: Scores below this mean that next to no n-gram is shared.
+NOTHING_SHARED = 0.02
+
+
+def _digits(text: Column) -> Column:
+    return F.length(F.bin(F.char_length(text)))
+
+
+def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], least: dict[int, float] | None = None) -> DataFrame:
+    """The rows of `docs` whose text is in a known language, with all columns unchanged.
+
+    Rejected are texts without letters, and those less like any language than labelled texts of their
+    length are (`least_known_scores`). Texts of a length that no labelled text has need
+    only share something with a language.
+    """
+    least = least_known_scores(docs, profiles) if least is None else least
+    enough = F.lit(NOTHING_SHARED)
+    for digits, score in least.items():
+        enough = F.when(_digits(docs["text"]) == digits, score).otherwise(enough)
+    return docs.filter(_nearness(profiles, docs["text"]) >= enough)

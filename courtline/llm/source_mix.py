@@ -60,19 +60,19 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """`docs` with each row repeated at its source's rate, in a random order over the whole table.
 
     All columns stay as they are; rows of a null source form a source of their own. Repeated rows
-    of a document get the same count. A text's content never matters, so null, empty and very long
-    texts are repeated like any other. An empty table gives no rows.
+    of a document get the same count. Rows without an id are drawn for by their text. Null, empty and very
+    long texts are repeated like any other. An empty table gives no rows.
     """
     part = F.greatest(F.lit(1), F.ceil(F.col("rate") / PART_MEAN)).cast("int")
     rates = (repetition_rates(docs, weights, power, total)
              .select(F.col("source").alias("of"), part.alias("parts"), (F.col("rate") / part).alias("mean"))
              .select("of", "parts", _poisson_steps(F.col("mean")).alias("steps")))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["source"].alias("from"),
-                       docs["doc_id"].alias("id"))
+                       docs["doc_id"].alias("id"), F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"])).alias("unnamed"))
     draw = F.aggregate(
         F.sequence(F.lit(1), F.col("parts")), F.lit(0),
-        lambda n, i: n + F.size(F.filter("steps", lambda s: s <= uniform(F.lit(seed), F.col("id"), i))))
+        lambda n, i: n + F.size(F.filter("steps", lambda s: s <= uniform(F.lit(seed), F.col("id"), F.col("unnamed"), i))))
     copies = (rows.join(rates, F.col("from").eqNullSafe(F.col("of")))
-              .select("row", "id", F.posexplode(F.array_repeat(F.lit(True), draw)).alias("copy", "_")))
-    place = F.xxhash64(F.lit(seed + 1), F.col("id"), F.col("copy"))
+              .select("row", "id", "unnamed", F.posexplode(F.array_repeat(F.lit(True), draw)).alias("copy", "_")))
+    place = F.xxhash64(F.lit(seed + 1), F.col("id"), F.col("unnamed"), F.col("copy"))
     return (copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*"))
