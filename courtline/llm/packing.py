@@ -32,6 +32,8 @@ K1, B = 1.2, 0.75
 REMEMBERED = 500_000
 #: Neighbours of a seed that are put in order at first.
 AT_ONCE = 16
+#: Postings that a seed's scores are summed from at once.
+POSTINGS_AT_ONCE = 1 << 20
 #: Marks that may end a word and are tokens apart from its letters.
 MARKS = ".,;:!?#$%&*|"
 #: Characters that Python splits words at but the tokenizer does not.
@@ -97,19 +99,29 @@ class Index:
         self.by_doc = shared[np.argsort(self.doc[shared], kind="stable")]
         self.doc_start = np.searchsorted(self.doc[self.by_doc], np.arange(size + 1))
 
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every document for all terms of the seed."""
+        query = self.by_doc[self.doc_start[seed]:self.doc_start[seed + 1]]
+        row = self.row[query]
+        often, query = row[row >= 0], query[row < 0]
+        start, count = self.start[query], self.end[query] - self.start[query]
+        asked = np.zeros(len(self.rows), np.float32)
+        asked[often] = 1
+        score = (asked @ self.rows).astype(float)
+        # A long seed asks for very many postings: some at a time.
+        part = np.cumsum(count) // POSTINGS_AT_ONCE
+        for one in range(int(part[-1]) + 1 if len(part) else 0):
+            first, many = start[part == one], count[part == one]
+            postings = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+            score += np.bincount(self.doc[postings], self.weight[postings], self.size)
+        return score
+
     def neighbours(self, seed: int, used: np.ndarray) -> Iterator[int]:
         """Unused documents that share a term with the seed, the most similar first.
 
         A window takes few of them, so only as many are put in order as are asked for.
         """
-        query = self.by_doc[self.doc_start[seed]:self.doc_start[seed + 1]]
-        row = self.row[query]
-        often, query = row[row >= 0], query[row < 0]
-        start, count = self.start[query], self.end[query] - self.start[query]
-        postings = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        score = np.bincount(self.doc[postings], self.weight[postings], self.size).astype(float)
-        for n in often:
-            score += self.rows[n]
+        score = self.scores(seed)
         score[used] = 0
         found, most = np.flatnonzero(score), AT_ONCE
         while len(found):
