@@ -586,3 +586,20 @@ def season_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well a model of all earlier seasons predicts each season."""
     from courtline.plans.training import season_backtest
     return season_backtest(Run(spark, base_dir, "season_backtest").features)
+
+
+def game_day_availability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both sides' roster availability before every game, by the injury report known that day."""
+    from courtline.operators.game_day import game_day_availability
+    r = Run(spark, base_dir, "game_day_availability")
+    return game_day_availability(r.games, r.raw.injury_payloads, r.values, r.aliases)
+
+
+def correction_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What later fetches corrected in a log that stored each team-game as it first arrived."""
+    from courtline.operators.corrections import chosen_rows, versions
+    from courtline.plans.workflows import correction_refresh
+    r = Run(spark, base_dir, "correction_refresh")
+    fetched = r.raw.api_gamelogs
+    stored = r.ws.overwrite("api_gamelogs_before", chosen_rows(fetched, versions(fetched, r.aliases), "first"))
+    return correction_refresh(r.ws, stored, fetched, r.archive, r.aliases, r.roster_ratios)

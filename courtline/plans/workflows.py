@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from courtline import config
 from courtline.operators import models
+from courtline.operators.corrections import chosen_rows, corrections, versions
 from courtline.operators.incremental import (archive_additions, changed_pages, failed_pages, incremental_merge,
                                              missing_partitions, retrain_decision, with_ingest_seq)
 from courtline.operators.schedule import merge_schedules
 from courtline.plans.context import Run
+from courtline.plans.features import feature_dataset, team_features
 from courtline.plans.games import clean_games
 from courtline.plans.predict import predict_upcoming
 from courtline.plans.training import train_and_compare
@@ -200,6 +202,24 @@ def league_cold_backfill(spark: SparkSession, base_dir: str, ws: Workspace | Non
     return missing_partitions(extended)
 
 
+def correction_refresh(ws: Workspace, stored: DataFrame, fetched: DataFrame, archive: DataFrame, aliases: DataFrame,
+                       ratios: DataFrame) -> DataFrame:
+    """Put the latest fetched version of every team-game in the stored log and list what that changed.
+
+    `fetched` holds all rows fetched so far. Rewrites the log (`api_gamelogs`), then games and features of
+    the leagues that corrections touch, and no others. Run again on the rewritten log, it finds nothing.
+    """
+    found = ws.overwrite("game_versions", versions(stored.unionByName(fetched), aliases))
+    changed = ws.overwrite("corrections", corrections(found))
+    log = ws.overwrite("api_gamelogs", chosen_rows(stored.unionByName(fetched), found, "last"))
+    touched = changed.select("league_id").distinct()
+    games = clean_games(log.join(touched, "league_id", "left_semi"), archive.join(touched, "league_id", "left_semi"), aliases)
+    games = ws.overwrite("corrected_games", games)
+    ws.overwrite_partitions("games_by_league", games, ["league_id"])
+    ws.overwrite_partitions("features_by_league", feature_dataset(team_features(games), ratios), ["league_id"])
+    return changed
+
+
 def schedule_refresh(spark: SparkSession, base_dir: str, ws: Workspace | None = None,
                      as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
     """Replace the stored schedule by the distinct fixtures of the schedule pages and the feed.
