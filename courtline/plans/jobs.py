@@ -603,3 +603,10 @@ def correction_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
     fetched = r.raw.api_gamelogs
     stored = r.ws.overwrite("api_gamelogs_before", chosen_rows(fetched, versions(fetched, r.aliases), "first"))
     return correction_refresh(r.ws, stored, fetched, r.archive, r.aliases, r.roster_ratios)
+
+
+def power_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every team of every season rated in points, adjusted for the strength of its opponents."""
+    from courtline.operators.power import meetings, power_ratings
+    r = Run(spark, base_dir, "power_ratings")
+    return power_ratings(r.ws.overwrite("meetings", meetings(r.games)))
