@@ -12,7 +12,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from unicodedata import is_normalized
 from zlib import crc32
 
@@ -28,7 +28,7 @@ from courtline.llm.texts import blocks, byte_characters, pa_schema, text_or_empt
 #: The id that ends every document.
 END = 1
 K1, B = 1.2, 0.75
-#: Words whose ids a worker remembers before it starts afresh.
+#: Words whose ids a worker remembers before it forgets the later half.
 REMEMBERED = 500_000
 #: Neighbours of a seed that are put in order at first.
 AT_ONCE = 16
@@ -37,7 +37,7 @@ POSTINGS_AT_ONCE = 1 << 20
 #: Marks that may end a word and are tokens apart from its letters.
 MARKS = ".,;:!?#$%&*|"
 #: Characters that Python splits words at but the tokenizer does not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORDS = re.compile("[^\t-\r \x85\xa0  -     　]+")
 
 
@@ -53,9 +53,13 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
+            early = dict(islice(self.items(), REMEMBERED // 2))  # frequent words come early
             self.clear()
+            self.update(early)
         stem = word.rstrip(MARKS)
-        if stem != word and stem.isalpha():
+        if word.isascii() and word.isalpha():
+            ids = array("I", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
+        elif stem != word and stem.isalpha():
             ids = self[stem] + self[word[len(stem):]]
         elif (plain := word.lower()).isalpha() and is_normalized("NFC", word) and "Σ" not in word:
             # A run of letters passes the tokenizer's other steps unchanged but for its case.
@@ -66,7 +70,7 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        words = WORDS.findall(text) if SEPARATORS.search(text) else text.split()
+        words = WORDS.findall(text) if any(c in text for c in SEPARATORS) else text.split()
         return b"".join([self[w] for w in words])
 
 
@@ -94,6 +98,7 @@ class Index:
         self.rows = np.zeros((often.sum(), size), np.float32)
         held = self.row >= 0
         self.rows[self.row[held], self.doc[held]] = self.weight[held]
+        self.in_rows = np.arange(size)
         # Postings by document; terms of one document find no neighbour.
         shared = np.flatnonzero(np.repeat(df, df) > 1)
         self.by_doc = shared[np.argsort(self.doc[shared], kind="stable")]
@@ -107,7 +112,8 @@ class Index:
         start, count = self.start[query], self.end[query] - self.start[query]
         asked = np.zeros(len(self.rows), np.float32)
         asked[often] = 1
-        score = (asked @ self.rows).astype(float)
+        score = np.zeros(self.size)
+        score[self.in_rows] = asked @ self.rows
         # A long seed asks for very many postings: some at a time.
         part = np.cumsum(count) // POSTINGS_AT_ONCE
         for one in range(int(part[-1]) + 1 if len(part) else 0):
@@ -116,6 +122,11 @@ class Index:
             score += np.bincount(self.doc[postings], self.weight[postings], self.size)
         return score
 
+    def drop(self, used: np.ndarray) -> None:
+        """Leave used documents out of the rows of common terms."""
+        kept = ~used[self.in_rows]
+        self.rows, self.in_rows = self.rows[:, kept], self.in_rows[kept]
+
     def neighbours(self, seed: int, used: np.ndarray) -> Iterator[int]:
         """Unused documents that share a term with the seed, the most similar first.
 
@@ -141,6 +152,8 @@ def packing_order(ids: np.ndarray, lengths: np.ndarray, window: int) -> list[int
     position = following = 0
     seed = None
     while len(order) < len(sizes):
+        if 2 * (len(sizes) - len(order)) < len(index.in_rows):
+            index.drop(used)
         near = index.neighbours(seed, used) if seed is not None else iter(())
         first = next(near, None)
         if first is None:
@@ -206,6 +219,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, with_ids: boo
             yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
     text = text_or_empty(docs)
-    least = F.array_min(F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)))
+    hashes = F.transform(F.split(text, " "), lambda w: F.xxhash64(w))
+    least = F.array_min(F.array_remove(hashes, F.xxhash64(F.lit(""))))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text.cast("binary").alias("text"), least.alias("least"))
     return rows.hint("rebalance", "least").sortWithinPartitions("least").select("doc_id", "text").mapInArrow(run, schema)
