@@ -98,10 +98,10 @@ FOREST_GRID = {
 }
 FOREST_SEARCH_DRAWS = 50
 # Most labelled rows that forest settings are compared on, and that the chosen forest is fitted on.
-FOREST_SEARCH_ROWS = 1_000
+FOREST_SEARCH_ROWS = 500
 FOREST_FIT_ROWS = 20_000
 # Share of its trees that each forest setting is compared with.
-FOREST_SEARCH_TREE_SHARE = 0.1
+FOREST_SEARCH_TREE_SHARE = 0.03
 # Training rows per partition while models are fitted: small tables fit fastest in one task per pass.
 FIT_PARTITION_ROWS = 200_000
 MODEL_NAMES = ["Logistic Regression", "Random Forest"]
