@@ -74,6 +74,8 @@ ARCHIVE_DATE_FORMAT = "MMM d, yyyy"
 
 # Default reference day, look-ahead and season window of the bundled inputs.
 DEFAULT_AS_OF = "2026-02-15"
+# Last day of the regular season that the reference day is in.
+SEASON_LAST_DAY = "2026-04-12"
 DEFAULT_DAYS_AHEAD = 21
 DEFAULT_CURRENT_SEASON = 2026
 DEFAULT_SEASONS_BACK = 5

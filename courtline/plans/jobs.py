@@ -610,3 +610,14 @@ def power_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from courtline.operators.power import meetings, power_ratings
     r = Run(spark, base_dir, "power_ratings")
     return power_ratings(r.ws.overwrite("meetings", meetings(r.games)))
+
+
+def season_outlook_job(spark: SparkSession, base_dir: str, as_of: str = config.DEFAULT_AS_OF,
+                       last_day: str = config.SEASON_LAST_DAY, places: int = 8) -> DataFrame:
+    """How the current season ends: each team's expected wins and chances of finishing first and near the top."""
+    from courtline.operators.outlook import open_fixtures, remaining_season, season_outlook
+    from courtline.plans.workflows import schedule_refresh
+    r = Run(spark, base_dir, "season_outlook")
+    fixtures = open_fixtures(schedule_refresh(spark, base_dir, r.ws, as_of), r.games, as_of, last_day)
+    rest = remaining_season(fixtures, r.games, ratings.elo_rating(r.games), as_of)
+    return season_outlook(r.ws.overwrite("remaining_season", rest), places)
