@@ -6,9 +6,11 @@ that follow many contexts are likely anywhere. Previous words are hashed to a fi
 context restaurants. Seatings are drawn by Gibbs sweeps, and a text's probability averages the
 predictions of several of them.
 
-Tokens are dealt out by their word, so each task seats whole words. Words frequent enough to fill a
-task are dealt out by word and context, and their totals are summed apart. Draws are seeded by the
-task's number: the scoring pass repeats exactly the seatings that the first pass summed up.
+Pairs of context and word are counted in each block of texts and dealt out by their word, so each task
+seats whole words. Words frequent enough to fill a task are dealt out by word and context, and their
+totals are summed apart. Draws are seeded by the task's number: the scoring pass repeats exactly the
+seatings that the first pass summed up. It answers every block once for each of its pairs, and the block
+sums up its texts from the answers.
 """
 
 from __future__ import annotations
@@ -39,9 +41,11 @@ LEAST_SHARE = 1e-4
 #: Word hashes that a worker remembers before it starts afresh.
 REMEMBERED = 150_000
 END = b"\n"
-TOKENS = "shard int, rows array<long>, ids array<long>, unseen array<boolean>, doc array<int>, word array<long>, context array<short>"
+PAIRS = "shard int, block long, word array<long>, contexts array<int>, context array<short>, learned array<int>"
+ANSWERS = "shard int, block long, contexts array<int>, count array<long>, score array<float>"
+TEXTS = "block long, ids array<long>, tokens array<int>, pair array<int>"
 TOTALS = "kind string, value long, sample int, n double"
-SCORES = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 class WordHashes(dict):
@@ -108,28 +112,60 @@ def survey(docs: DataFrame) -> Corpus:
     return Corpus(shards, contexts, np.array([r["value"] for r in often], np.int64), np.array([r["n"] / total for r in often]))
 
 
-def _deal(docs: DataFrame, corpus: Corpus, unseen: Column | None = None) -> DataFrame:
-    """The tokens of all texts, as one row for each block of texts and shard."""
+def _pairs(texts: list[bytes], seen: WordHashes, corpus: Corpus) -> tuple[np.ndarray, ...]:
+    """Shard, word and context of a block's distinct pairs in the order of shards, and each token's text and pair."""
+    doc, word, context = _tokens(texts, seen)
+    distinct, at = np.unique(word, return_inverse=True)
+    keys, pair = np.unique(at * CONTEXTS + context, return_inverse=True)
+    of, context = np.divmod(keys, CONTEXTS)
+    shard = corpus.shard(distinct[of], context)
+    order = np.argsort(shard, kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    return shard[order], distinct[of][order], context[order], doc, place[pair]
+
+
+def _map_blocks(docs: DataFrame, unseen: Column, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """Apply `function` to blocks of texts; the `row` of its first text names a block in every pass over `docs`."""
+    return map_texts(docs, function, schema, docs["doc_id"].cast("long").alias("doc_id"),
+                     F.monotonically_increasing_id().alias("row"), unseen.alias("unseen"))
+
+
+def _deal(docs: DataFrame, corpus: Corpus, unseen: Column) -> DataFrame:
+    """The distinct pairs of all texts with their learned tokens, as one row for each block of texts and shard.
+
+    `contexts` says how many of the pairs belong to each word.
+    """
     seen = WordHashes()
 
     def run(block: pa.RecordBatch) -> dict:
-        doc, word, context = _tokens(block.column("text").to_pylist(), seen)
-        shard = corpus.shard(word, context)
-        order = np.lexsort((word, shard))
-        doc, word, context, shard = doc[order], word[order], context[order], shard[order]
-        rows, ids, held = (block.column(c).to_numpy(zero_copy_only=False) for c in ("row", "doc_id", "unseen"))
+        shard, word, context, doc, pair = _pairs(block.column("text").to_pylist(), seen, corpus)
+        learned = ~block.column("unseen").to_numpy(zero_copy_only=False)
+        learned = np.bincount(pair[learned[doc]], minlength=len(shard)).astype(np.int32)
         numbers, starts = np.unique(shard, return_index=True)
-        out: dict[str, list] = {f.split()[0]: [] for f in TOKENS.split(", ")}
+        out: dict[str, list] = {f.split()[0]: [] for f in PAIRS.split(", ")}
         for number, start, end in zip(numbers, starts, np.append(starts[1:], len(shard))):
-            here, of = np.unique(doc[start:end], return_inverse=True)
-            for name, value in (("shard", number), ("rows", rows[here]), ("ids", ids[here]), ("unseen", held[here]),
-                                ("doc", of.astype(np.int32)),
-                                ("word", word[start:end]), ("context", context[start:end].astype(np.int16))):
+            words_here, contexts = np.unique(word[start:end], return_counts=True)
+            for name, value in (("shard", number), ("block", block.column("row")[0].as_py()), ("word", words_here),
+                                ("contexts", contexts.astype(np.int32)), ("context", context[start:end].astype(np.int16)),
+                                ("learned", learned[start:end])):
                 out[name].append(value)
         return out
 
-    return map_texts(docs, run, TOKENS, docs["doc_id"].cast("long").alias("doc_id"),
-                     F.monotonically_increasing_id().alias("row"), (F.lit(False) if unseen is None else unseen).alias("unseen"))
+    return _map_blocks(docs, unseen, run, PAIRS)
+
+
+def _texts(docs: DataFrame, corpus: Corpus, unseen: Column) -> DataFrame:
+    """Every block of texts as the places of its tokens' pairs among those that `_deal` sends out."""
+    seen = WordHashes()
+
+    def run(block: pa.RecordBatch) -> dict:
+        *_, doc, pair = _pairs(block.column("text").to_pylist(), seen, corpus)
+        return {"block": [block.column("row")[0].as_py()], "ids": [block.column("doc_id").to_numpy(zero_copy_only=False)]
+                if not block.column("doc_id").null_count else [block.column("doc_id").to_pylist()],
+                "tokens": [np.bincount(doc, minlength=block.num_rows).astype(np.int32)], "pair": [pair]}
+
+    return _map_blocks(docs, unseen, run, TEXTS)
 
 
 def draw_tables(count: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -167,14 +203,14 @@ class Shard:
 
 
 def _seat(number: int, word: np.ndarray, context: np.ndarray, learned: np.ndarray, corpus: Corpus) -> tuple[Shard, np.ndarray]:
-    """Seat the learned tokens of a shard; also returns each token's pair.
+    """Seat a shard's tokens, given as the learned number of each block's pairs; also returns the place of each of these pairs.
 
     Words and pairs that were not learned change no draw.
     """
     distinct, at = np.unique(word, return_inverse=True)
     pairs, pair = np.unique(at * CONTEXTS + context, return_inverse=True)
     of, context = np.divmod(pairs, CONTEXTS)
-    count = np.bincount(pair[learned], minlength=len(pairs))
+    count = np.bincount(pair, learned, len(pairs)).astype(np.int64)
     shard = Shard(distinct, of, context, count, np.minimum(count, 1)[None].astype(float), _find(corpus.frequent, distinct))
     rng = np.random.default_rng(number)
     kept = []
@@ -191,14 +227,13 @@ def _seat(number: int, word: np.ndarray, context: np.ndarray, learned: np.ndarra
     return shard, pair
 
 
-def _gather(group: pa.Table) -> dict[str, np.ndarray]:
-    """The tokens of a shard's rows, with `doc` counted through all rows."""
-    flat = {c: group.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            for c in ("rows", "ids", "unseen", "doc", "word", "context")}
-    docs, tokens = (pc.list_value_length(group.column(c)).to_numpy() for c in ("rows", "word"))
-    flat["doc"] = flat["doc"] + np.repeat(np.cumsum(docs) - docs, tokens)
-    flat["context"] = flat["context"].astype(np.int64)
-    return flat
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    return table.column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _gather(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word, context and learned number of all pairs in a shard's rows."""
+    return np.repeat(_flat(group, "word"), _flat(group, "contexts")), _flat(group, "context").astype(np.int64), _flat(group, "learned")
 
 
 @dataclass
@@ -217,10 +252,10 @@ def learn(docs: DataFrame, corpus: Corpus) -> Totals:
     fields = pa_schema(TOTALS)
 
     def run(key: tuple, group: pa.Table) -> pa.Table:
-        flat = _gather(group)
-        shard, _ = _seat(key[0].as_py(), flat["word"], flat["context"], np.ones(len(flat["word"]), bool), corpus)
+        word, context, learned = _gather(group)
+        shard, _ = _seat(key[0].as_py(), word, context, learned, corpus)
         often = shard.frequent >= 0
-        rows = [("tokens", [0], -1, [len(flat["word"])]), ("vocabulary", [0], -1, [(~often).sum()]),
+        rows = [("tokens", [0], -1, [learned.sum()]), ("vocabulary", [0], -1, [(~often).sum()]),
                 ("count", shard.frequent[often], -1, shard.per_word(shard.count)[often])]
         for sample, tables in enumerate(shard.tables):
             rows.append(("contexts", range(CONTEXTS), sample, np.bincount(shard.context, tables, CONTEXTS)))
@@ -228,7 +263,7 @@ def learn(docs: DataFrame, corpus: Corpus) -> Totals:
         frame = pd.concat([pd.DataFrame({"kind": k, "value": v, "sample": s, "n": n}) for k, v, s, n in rows if len(v)])
         return pa.Table.from_pandas(frame, fields, preserve_index=False)
 
-    sums = (_deal(docs, corpus).groupBy("shard").applyInArrow(run, TOTALS)
+    sums = (_deal(docs, corpus, F.lit(False)).groupBy("shard").applyInArrow(run, TOTALS)
             .groupBy("kind", "value", "sample").agg(F.sum("n").alias("n")).collect())
     words_often = len(corpus.frequent)
     totals = Totals(0, words_often, np.zeros((SAMPLES, CONTEXTS)), np.zeros((SAMPLES, words_often)), np.zeros(words_often))
@@ -263,6 +298,28 @@ def _log_probabilities(shard: Shard, corpus: Corpus, totals: Totals) -> np.ndarr
     return np.log10(mean / len(shard.tables))
 
 
+def _answer(docs: DataFrame, corpus: Corpus, totals: Totals, unseen: Column) -> DataFrame:
+    """For every block and shard the learned number of each word and the log10 probability of each pair."""
+    fields = pa_schema(ANSWERS)
+
+    def run(key: tuple, group: pa.Table) -> pa.Table:
+        shard, pair = _seat(key[0].as_py(), *_gather(group), corpus)
+        count = shard.per_word(shard.count)
+        often = shard.frequent >= 0
+        count[often] = totals.frequent_count[shard.frequent[often]]
+        contexts = _flat(group, "contexts")
+        first = np.cumsum(contexts) - contexts
+        lists = [("count", "word", count[shard.of[pair[first]]]), ("score", "context", _log_probabilities(shard, corpus, totals)[pair])]
+        columns = [group.column(c) for c in ("shard", "block", "contexts")]
+        for name, like, values in lists:
+            ends = np.cumsum(pc.list_value_length(group.column(like)).to_numpy())
+            kind = fields.field(name).type
+            columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values.astype(kind.value_type.to_pandas_dtype())), kind))
+        return pa.table(columns, fields.names).cast(fields)
+
+    return _deal(docs, corpus, unseen).groupBy("shard").applyInArrow(run, ANSWERS)
+
+
 def score_texts(docs: DataFrame, unseen: Callable[[Column], Column]) -> DataFrame:
     """Score every text by a model of those whose id `unseen` does not hold back.
 
@@ -270,7 +327,8 @@ def score_texts(docs: DataFrame, unseen: Callable[[Column], Column]) -> DataFram
     have), `train_tokens`, `base_score` (log10 probability with single words counted half a time
     more than they occur) and `score` (the model's). All words that were never learned count as
     one unknown word. Null and empty texts consist of the end. If there is nothing to learn from,
-    the end is as likely as an unknown word. An empty table gives no rows.
+    the end is as likely as an unknown word. An empty table gives no rows. `docs` is read several times and must
+    give its rows in the same order each time, as stored tables do.
     """
     known = docs.filter(~unseen(docs["doc_id"]))
     corpus = survey(known)
@@ -278,21 +336,21 @@ def score_texts(docs: DataFrame, unseen: Callable[[Column], Column]) -> DataFram
     fields = pa_schema(SCORES)
     smoothed = totals.tokens + 0.5 * (totals.vocabulary + 1)
 
-    def run(key: tuple, group: pa.Table) -> pa.Table:
-        flat = _gather(group)
-        doc, n = flat["doc"], len(flat["ids"])
-        learned = ~flat["unseen"][doc]
-        shard, pair = _seat(key[0].as_py(), flat["word"], flat["context"], learned, corpus)
-        count = shard.per_word(shard.count)
-        often = shard.frequent >= 0
-        count[often] = totals.frequent_count[shard.frequent[often]]
-        count = count[shard.of]
-        sums = [np.bincount(doc, values[pair], n) for values in
-                (np.ones(len(count)), count > 0, np.log10((count + 0.5) / smoothed), _log_probabilities(shard, corpus, totals))]
-        columns = [flat["rows"], flat["ids"], sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2], sums[3]]
-        return pa.table([pa.array(c) for c in columns], fields)
-
-    parts = _deal(docs, corpus, unseen(docs["doc_id"])).groupBy("shard").applyInArrow(run, SCORES)
-    sums = parts.groupBy("row", "doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    return sums.select("doc_id", unseen(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
-                       F.lit(int(totals.tokens)).cast("long").alias("train_tokens"), "base_score", "score")
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("shard")
+        pair, tokens = _flat(texts, "pair"), _flat(texts, "tokens")
+        count, score = np.repeat(_flat(answers, "count"), _flat(answers, "contexts")), _flat(answers, "score")
+        if len(texts) != 1 or pair.max() + 1 != len(score):
+            raise ValueError("the documents came in another order than before: store them first")
+        doc = np.repeat(np.arange(len(tokens)), tokens)
+        known, base, model = (np.bincount(doc, values[pair], len(tokens)) for values in
+                              (count > 0, np.log10((count + 0.5) / smoothed), score.astype(np.float64)))
+        ids = texts.column("ids").combine_chunks().flatten()
+        return pa.table([ids, pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(model)], fields)
+
+    held_back = unseen(docs["doc_id"])
+    answers = _answer(docs, corpus, totals, held_back)
+    scored = (_texts(docs, corpus, held_back).groupBy("block").cogroup(answers.withColumnRenamed("block", "of_block").groupBy("of_block"))
+              .applyInArrow(run, SCORES))
+    return scored.select("doc_id", unseen(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(int(totals.tokens)).cast("long").alias("train_tokens"), "base_score", "score")
