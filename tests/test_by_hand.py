@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline import config
 from courtline.operators import cleaning, explore, incremental, matchups, ratings, roster, schedule, teams
+from courtline.plans.features import team_features
 from courtline.plans.training import leaderboard
 
 DAY = date(2026, 1, 5)
@@ -152,3 +153,9 @@ def test_ratings_go_on_from_known_ones(games):
     assert rows(ratings.elo_rating(table), "team", F.round("elo_post", 9)) == [("AAA", round(first, 9)), ("BBB", round(second, 9))]
     known = table.withColumn("elo_post", F.when(F.col("team") == "AAA", 1700.0))
     assert rows(ratings.elo_rating(known), F.round("elo_post", 6))[0] == (round(1500 + 20 * (0.5 - 1 / (1 + 10 ** (300 / 400))), 6),)
+
+
+def test_team_state_is_shuffled_once(games):
+    plan = team_features(games({}))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2  # by league for the ratings, by team for all the rest
