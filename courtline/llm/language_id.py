@@ -24,8 +24,6 @@ MOST_LANGUAGES = 1000
 #: Characters whose n-grams are counted at once.
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
-#: Labelled texts, about, that show how near texts in a known language come to its profile.
-SHOWN_TEXTS = 2000
 
 
 @lru_cache(1)
@@ -139,17 +137,15 @@ def _nearness(profiles: dict[str, list[int]], text: Column) -> Column:
     return F.pandas_udf(score, "double")(text)
 
 
-def least_known_scores(docs: DataFrame, profiles: dict[str, list[int]], texts: int = SHOWN_TEXTS) -> dict[int, float]:
+def least_known_scores(docs: DataFrame, profiles: dict[str, list[int]]) -> dict[int, float]:
     """Scores that texts in a known language reach, by the binary digits of their length in characters.
 
-    Short texts are less like a profile than long ones. Each is nine tenths of the least score among about
-    `texts` labelled texts, chosen by a hash of their content.
+    Short texts are less like a profile than long ones. Each is nine tenths of the least score among all
+    labelled texts of such a length.
     """
     known = docs.filter(docs["lang"].isNotNull() & docs["text"].isNotNull())
-    every = known.count() // texts + 1
-    shown = known.filter(F.pmod(F.xxhash64(known["text"]), F.lit(every)) == 0).select(
-        _digits(known["text"]).alias("digits"), _nearness(profiles, known["text"]).alias("score"))
-    return {r["digits"]: 0.9 * r["least"] for r in shown.filter("score >= 0").groupBy("digits").agg(F.min("score").alias("least")).collect()}
+    scores = known.select(_digits(known["text"]).alias("digits"), _nearness(profiles, known["text"]).alias("score"))
+    return {r["digits"]: 0.9 * r["least"] for r in scores.filter("score >= 0").groupBy("digits").agg(F.min("score").alias("least")).collect()}
 
 
 #: Scores below this mean that next to no n-gram is shared.
