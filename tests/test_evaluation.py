@@ -9,11 +9,13 @@ import datetime as dt
 import math
 import random
 
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.operators.metrics import classification_metrics, confusion_matrix, roc_auc
 from courtline.operators.splits import cv_folds, stratified_split, temporal_split
+from courtline.plans.training import evaluate
 
 SCORED = T.StructType([T.StructField("win", T.IntegerType()), T.StructField("p", T.DoubleType())])
 
@@ -170,3 +172,19 @@ def test_feature_histogram_matches_numpy(spark):
         assert np.allclose([d for _, _, d in mine], dens)
         flat = [r for r in got if r["feature"] == "diff_roster" and r["win"] == label]
         assert [(r["bin"], r["count"], r["density"]) for r in flat] == [(1, int((win == label).sum()), None)]
+
+
+def test_evaluation_scores_each_row_once(spark):
+    rows, scored = _scored(500), spark.sparkContext.accumulator(0)
+
+    def chances(p):
+        scored.add(1)
+        return Vectors.dense(1 - p, p)
+
+    class Model:
+        def transform(self, table):
+            return table.withColumn("probability", F.udf(chances, VectorUDT())("p"))
+
+    found = evaluate(Model(), spark.createDataFrame(rows, SCORED))
+    assert found["roc_auc"] == round(_pair_auc(rows), 4)
+    assert scored.value == len(rows)
