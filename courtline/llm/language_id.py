@@ -23,6 +23,8 @@ PROFILE = 300
 MOST_LANGUAGES = 1000
 #: Characters whose n-grams are counted at once.
 CHARS_AT_ONCE = 1 << 20
+#: Bytes of labelled texts whose n-grams are counted together; lower-casing takes many times their size.
+LEARN_BYTES = 1 << 20
 UNKNOWN = "und"
 
 
@@ -74,7 +76,7 @@ def learn_profiles(docs: DataFrame, length: int = PROFILE) -> dict[str, list[int
             out["n"].append(counts)
         return {"lang": out["lang"], "gram": np.concatenate(out["gram"]), "n": np.concatenate(out["n"])}
 
-    counts = (map_texts(known, count, "lang string, gram long, n long", known["lang"].alias("lang"))
+    counts = (map_texts(known, count, "lang string, gram long, n long", known["lang"].alias("lang"), limit=LEARN_BYTES)
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.withColumn("rank", rank).filter(F.col("rank") <= length).collect()

@@ -30,8 +30,8 @@ HASHES_AT_ONCE = 1 << 16
 #: Fingerprints that a prefix should have at most, and the prefix lengths to choose from.
 PREFIX_ROWS = 1500
 PREFIX_BITS = range(8, 33, 3)
-#: Variants that a task sorts at once.
-VARIANTS_AT_ONCE = 4_000_000
+#: Variants that a task sorts at once. Each takes some 60 bytes meanwhile.
+VARIANTS_AT_ONCE = 500_000
 
 
 def simhash(text: bytes, shingle: int = 4) -> int:

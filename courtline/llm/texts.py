@@ -45,15 +45,15 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Itera
 
 
 def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str,
-              *keep: Column) -> DataFrame:
-    """Apply `function` to blocks of (kept columns, `text` as UTF-8 bytes).
+              *keep: Column, limit: int = BLOCK_BYTES) -> DataFrame:
+    """Apply `function` to blocks of (kept columns, `text` as UTF-8 bytes), `limit` bytes of text at a time.
 
     It returns the output columns by name; the rows of a block are independent of other blocks.
     """
     fields = pa_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, limit):
             out = function(block)
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in fields], schema=fields)
 
