@@ -105,6 +105,19 @@ def test_temporal_split_cuts_the_global_order_exactly(spark):
         assert got[(r[0], r[1], r[2])] == ("train" if i < cut else "test")
 
 
+def test_a_split_between_two_days_moves_no_row(spark):
+    rows = [(i % 4, f"T{i % 10}", dt.date(2023, 1, 1 + i // 10), i % 2) for i in range(100)]  # ten rows a day
+    split = temporal_split(spark.createDataFrame(rows, FEATURE_ROWS))
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    assert {r["game_date"].day for r in split.filter("split = 'test'").collect()} == {9, 10}
+
+
+def test_equal_rows_at_the_cut_are_split_exactly(spark):
+    rows = [(0, "T", dt.date(2023, 1, 1), 1)] * 10
+    split = temporal_split(spark.createDataFrame(rows, FEATURE_ROWS))
+    assert sorted(r["split"] for r in split.collect()) == ["test"] * 2 + ["train"] * 8
+
+
 def test_cv_folds_are_stratified_and_unshuffled(spark):
     rows = _feature_rows()
     got = {(r["league_id"], r["team"], r["game_date"]): r["fold"]
