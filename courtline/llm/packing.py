@@ -28,8 +28,9 @@ from courtline.llm.texts import blocks, byte_characters, pa_schema, text_or_empt
 #: The id that ends every document.
 END = 1
 K1, B = 1.2, 0.75
-#: Words whose ids a worker remembers before it forgets the later half.
-REMEMBERED = 500_000
+#: Words whose ids a worker remembers before it forgets the later half. Most words of a corpus occur once or twice,
+#: and remembering them takes more memory than the texts themselves.
+REMEMBERED = 250_000
 #: Neighbours of a seed that are put in order at first.
 AT_ONCE = 16
 #: Postings that a seed's scores are summed from at once.
@@ -84,23 +85,25 @@ class Index:
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray):
         self.size = size = len(lengths)
-        terms, tf = np.unique(ids.astype(np.int64) * size + np.repeat(np.arange(size), lengths), return_counts=True)
-        term, self.doc = np.divmod(terms, size)
-        first = np.flatnonzero(np.diff(term, prepend=-1))
-        df = np.diff(first, append=len(term))
+        # Half as wide numbers, if they hold every pair of a term and a document.
+        kind = np.uint32 if (int(ids.max()) + 1) * size < 1 << 32 else np.int64
+        terms, tf = np.unique(ids.astype(kind) * kind(size) + np.repeat(np.arange(size, dtype=kind), lengths), return_counts=True)
+        term, self.doc = np.divmod(terms, kind(size))
+        first = np.flatnonzero(np.append(True, term[1:] != term[:-1])).astype(np.int32)
+        df = np.diff(first, append=np.int32(len(term)))
         idf = np.log1p((size - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
         self.weight = np.repeat(idf, df) * tf * (K1 + 1) / (tf + norm[self.doc])
         self.start, self.end = np.repeat(first, df), np.repeat(first + df, df)
         # Terms that an eighth of the documents have get a row of all documents, which is quicker to add up.
         often = df * 8 >= size
-        self.row = np.repeat(np.where(often, np.cumsum(often) - 1, -1), df)
+        self.row = np.repeat(np.where(often, np.cumsum(often) - 1, -1).astype(np.int32), df)
         self.rows = np.zeros((often.sum(), size), np.float32)
         held = self.row >= 0
         self.rows[self.row[held], self.doc[held]] = self.weight[held]
         self.in_rows = np.arange(size)
         # Postings by document; terms of one document find no neighbour.
-        shared = np.flatnonzero(np.repeat(df, df) > 1)
+        shared = np.flatnonzero(np.repeat(df > 1, df)).astype(np.int32)
         self.by_doc = shared[np.argsort(self.doc[shared], kind="stable")]
         self.doc_start = np.searchsorted(self.doc[self.by_doc], np.arange(size + 1))
 
@@ -217,6 +220,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, with_ids: boo
             sequence += len(cuts) - 1
             columns = [pa.array(list(c), f.type) for c, f in zip(zip(*rows), fields)]
             yield pa.RecordBatch.from_arrays(columns, schema=fields)
+            del ids, rows, columns  # the next block needs their memory
 
     text = text_or_empty(docs)
     hashes = F.transform(F.split(text, " "), lambda w: F.xxhash64(w))

@@ -110,3 +110,12 @@ def test_best_fit_uses_as_many_sequences_as_one_document_at_a_time(table, tokeni
         insort(gaps, (gaps.pop(at) if at < len(gaps) else 128) - length)
     assert max(filled.values()) <= 128 and len(filled) == len(gaps)
     assert best_fit.pack_best_fit(table([]), path).count() == 0
+
+
+def test_a_packing_index_takes_narrow_numbers_where_they_suffice():
+    from courtline.llm.packing import Index
+    rng = np.random.default_rng(8)
+    ids, lengths = rng.integers(0, 300, 4000).astype("<u4"), np.full(100, 40)
+    narrow, wide = Index(ids, lengths), Index(ids + np.uint32(1 << 31), lengths)  # ids that need wide numbers
+    assert (narrow.doc.itemsize, wide.doc.itemsize) == (4, 8)
+    assert all((narrow.scores(seed) == wide.scores(seed)).all() for seed in range(100))
