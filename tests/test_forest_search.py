@@ -3,7 +3,7 @@
 import numpy as np
 
 from courtline import config
-from courtline.operators.forest_search import area_under_roc, binned, fold_auc, tree_votes
+from courtline.operators.forest_search import area_under_roc, binned, fold_auc, search_aucs, tree_votes
 from courtline.operators.models import forest_candidates, forest_random_search
 
 PARAMS = {"n_estimators": 20, "max_depth": 3, "min_samples_leaf": 1, "max_features": 1.0, "bootstrap": True,
@@ -58,6 +58,22 @@ def test_search_prefers_the_setting_that_can_learn(spark):
     assert len(model.stages[-1].trees) == 30
 
 
+def test_each_forest_grows_once(spark):
+    rng = np.random.default_rng(7)
+    rows = [(*map(float, rng.normal(size=len(config.FEATURES))), int(rng.integers(0, 2)), i % 13) for i in range(260)]
+    folded = spark.createDataFrame(rows, ", ".join(f"{f} double" for f in config.FEATURES) + ", win int, fold int")
+    context, group = spark.sparkContext, "forests that grow once"
+    context.setJobGroup(group, group)
+    try:
+        found = search_aucs(folded, [PARAMS], folds=13)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds}
+    assert len(found[0]) == 13 and not np.isnan(found[0]).any()
+    assert [status.getStageInfo(s).numTasks for s in stages].count(13) == 1
+
+
 def test_candidates_are_fifty_distinct_draws_of_the_whole_grid():
     drawn = forest_candidates()
     assert len({str(c) for c in drawn}) == 50
