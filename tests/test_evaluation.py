@@ -13,9 +13,10 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline import config
 from courtline.operators.metrics import classification_metrics, confusion_matrix, roc_auc
 from courtline.operators.splits import cv_folds, stratified_split, temporal_split
-from courtline.plans.training import evaluate
+from courtline.plans.training import evaluate, split_rows
 
 SCORED = T.StructType([T.StructField("win", T.IntegerType()), T.StructField("p", T.DoubleType())])
 
@@ -201,3 +202,18 @@ def test_evaluation_scores_each_row_once(spark):
     found = evaluate(Model(), spark.createDataFrame(rows, SCORED))
     assert found["roc_auc"] == round(_pair_auc(rows), 4)
     assert scored.value == len(rows)
+
+
+def test_training_rows_are_not_shuffled_for_even_partitions(spark):
+    rnd = random.Random(9)
+    rows = [(i % 3, f"T{i % 7}", dt.date(2024, 1, 1) + dt.timedelta(i // 4), *(rnd.random() for _ in config.FEATURES), i % 2)
+            for i in range(200)]
+    columns = "league_id long, team string, game_date date, " + ", ".join(f"{f} double" for f in config.FEATURES) + ", win int"
+    train, test = split_rows(spark.createDataFrame(rows, columns))
+    try:
+        assert "RoundRobinPartitioning" not in train._jdf.queryExecution().toString()
+        assert sorted(r["diff_pts"] for r in train.collect()) == sorted(r[3] for r in rows[:160])
+        assert sorted(r["diff_pts"] for r in test.collect()) == sorted(r[3] for r in rows[160:])
+    finally:
+        train.unpersist()
+        test.unpersist()
